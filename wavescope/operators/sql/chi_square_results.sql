@@ -1,0 +1,88 @@
+-- DuckDB reference query over views survey_results, question_taxonomy and result_files.
+WITH rows_ AS (
+  SELECT * FROM survey_results WHERE LEVEL1ID = 0 AND LEVEL2ID = 0 AND BYCOND IS NULL
+),
+nw AS (SELECT count(DISTINCT SURVEYR) AS w FROM survey_results),
+stable AS (
+  SELECT QUESTION FROM rows_ WHERE QUESTION IS NOT NULL
+  GROUP BY QUESTION
+  HAVING count(DISTINCT SURVEYR) = (SELECT w FROM nw)
+),
+flagged AS (
+  SELECT CAST(r.SURVEYR AS INTEGER) AS SURVEYR, r.QUESTION,
+    NULLIF(r.answer1, 9999) AS answer1,
+    NULLIF(r.answer2, 9999) AS answer2,
+    NULLIF(r.answer3, 9999) AS answer3,
+    NULLIF(r.answer4, 9999) AS answer4,
+    NULLIF(r.answer5, 9999) AS answer5,
+    NULLIF(r.answer6, 9999) AS answer6,
+    NULLIF(r.answer7, 9999) AS answer7,
+    NULLIF(r.POSITIVE, 9999) AS POSITIVE,
+    NULLIF(r.NEUTRAL, 9999) AS NEUTRAL,
+    NULLIF(r.NEGATIVE, 9999) AS NEGATIVE,
+    NULLIF(r.AGREE, 9999) AS AGREE,
+    NULLIF(r.SCORE5, 9999.0) AS SCORE5,
+    NULLIF(r.SCORE100, 9999) AS SCORE100,
+    NULLIF(r.ANSCOUNT, 9999) AS ANSCOUNT,
+    NULLIF(r.SCORE100, 9999) IS NOT NULL AS is_scored,
+    EXISTS (SELECT 1 FROM stable s WHERE r.QUESTION = s.QUESTION) AS is_stable
+  FROM rows_ r
+),
+tax00 AS (SELECT * FROM question_taxonomy WHERE LEVEL1ID = '00' AND BYCOND IS NULL),
+theme_map AS (
+  SELECT QUESTION, TITLE_E, INDICATORID, INDICATORENG, SUBINDICATORID, SUBINDICATORENG
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY QUESTION
+      ORDER BY INDICATORID ASC NULLS LAST, SUBINDICATORID ASC NULLS LAST, TITLE_E ASC NULLS LAST,
+               INDICATORENG ASC NULLS LAST, SUBINDICATORENG ASC NULLS LAST) AS rn
+    FROM tax00
+  ) WHERE rn = 1
+),
+analysis AS (
+  SELECT f.*, t.TITLE_E, t.INDICATORID, t.INDICATORENG, t.SUBINDICATORID, t.SUBINDICATORENG
+  FROM flagged f JOIN theme_map t ON f.QUESTION = t.QUESTION
+),
+fsq AS (
+  SELECT QUESTION FROM analysis
+  WHERE is_stable AND NOT starts_with(QUESTION, 'Q73')
+  GROUP BY QUESTION
+  HAVING count(SCORE100) = 4
+),
+eligible AS (
+  SELECT a.* FROM analysis a
+  WHERE NOT starts_with(a.QUESTION, 'Q73')
+    AND EXISTS (SELECT 1 FROM fsq f WHERE a.QUESTION = f.QUESTION)
+),
+tables_ AS (
+  SELECT QUESTION, coalesce(INDICATORENG, '') AS INDICATORENG, coalesce(SUBINDICATORENG, '') AS SUBINDICATORENG,
+    count(*) FILTER (WHERE SURVEYR = 2019) AS na, count(*) FILTER (WHERE SURVEYR = 2024) AS nb,
+    max(round_even((answer1::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2019) AS a1,
+    max(round_even((answer2::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2019) AS a2,
+    max(round_even((answer3::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2019) AS a3,
+    max(round_even((answer4::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2019) AS a4,
+    max(round_even((answer5::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2019) AS a5,
+    max(round_even((answer1::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2024) AS b1,
+    max(round_even((answer2::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2024) AS b2,
+    max(round_even((answer3::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2024) AS b3,
+    max(round_even((answer4::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2024) AS b4,
+    max(round_even((answer5::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2024) AS b5
+  FROM eligible WHERE SURVEYR IN (2019, 2024)
+  GROUP BY QUESTION, coalesce(INDICATORENG, ''), coalesce(SUBINDICATORENG, '')
+),
+usable AS (
+  SELECT *, (a1 + a2 + a3 + a4 + a5)::DOUBLE AS ra, (b1 + b2 + b3 + b4 + b5)::DOUBLE AS rb,
+            (a1 + a2 + a3 + a4 + a5 + b1 + b2 + b3 + b4 + b5)::DOUBLE AS g
+  FROM tables_
+  WHERE na = 1 AND nb = 1 AND a1 IS NOT NULL AND b1 IS NOT NULL AND a1 >= 0 AND b1 >= 0 AND a1 + b1 > 0 AND a2 IS NOT NULL AND b2 IS NOT NULL AND a2 >= 0 AND b2 >= 0 AND a2 + b2 > 0 AND a3 IS NOT NULL AND b3 IS NOT NULL AND a3 >= 0 AND b3 >= 0 AND a3 + b3 > 0 AND a4 IS NOT NULL AND b4 IS NOT NULL AND a4 >= 0 AND b4 >= 0 AND a4 + b4 > 0 AND a5 IS NOT NULL AND b5 IS NOT NULL AND a5 >= 0 AND b5 >= 0 AND a5 + b5 > 0
+),
+usable2 AS (SELECT * FROM usable WHERE ra > 0 AND rb > 0),
+chi AS (
+  SELECT QUESTION, INDICATORENG, SUBINDICATORENG, (a1 - ra * (a1 + b1) / g)^2 / (ra * (a1 + b1) / g) + (b1 - rb * (a1 + b1) / g)^2 / (rb * (a1 + b1) / g) + (a2 - ra * (a2 + b2) / g)^2 / (ra * (a2 + b2) / g) + (b2 - rb * (a2 + b2) / g)^2 / (rb * (a2 + b2) / g) + (a3 - ra * (a3 + b3) / g)^2 / (ra * (a3 + b3) / g) + (b3 - rb * (a3 + b3) / g)^2 / (rb * (a3 + b3) / g) + (a4 - ra * (a4 + b4) / g)^2 / (ra * (a4 + b4) / g) + (b4 - rb * (a4 + b4) / g)^2 / (rb * (a4 + b4) / g) + (a5 - ra * (a5 + b5) / g)^2 / (ra * (a5 + b5) / g) + (b5 - rb * (a5 + b5) / g)^2 / (rb * (a5 + b5) / g) AS chi2 FROM usable2
+),
+chi_p AS (
+  SELECT *, CASE WHEN exp(-chi2 / 2 + ln(1 + chi2 / 2)) < 1e-308 THEN 0.0
+                 ELSE least(exp(-chi2 / 2 + ln(1 + chi2 / 2)), 1.0) END AS p_value
+  FROM chi
+)
+SELECT QUESTION, INDICATORENG, SUBINDICATORENG, chi2, p_value, 4 AS dof, p_value < 0.05 AS significant FROM chi_p

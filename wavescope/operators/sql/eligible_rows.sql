@@ -1,0 +1,57 @@
+-- DuckDB reference query over views survey_results, question_taxonomy and result_files.
+WITH rows_ AS (
+  SELECT * FROM survey_results WHERE LEVEL1ID = 0 AND LEVEL2ID = 0 AND BYCOND IS NULL
+),
+nw AS (SELECT count(DISTINCT SURVEYR) AS w FROM survey_results),
+stable AS (
+  SELECT QUESTION FROM rows_ WHERE QUESTION IS NOT NULL
+  GROUP BY QUESTION
+  HAVING count(DISTINCT SURVEYR) = (SELECT w FROM nw)
+),
+flagged AS (
+  SELECT CAST(r.SURVEYR AS INTEGER) AS SURVEYR, r.QUESTION,
+    NULLIF(r.answer1, 9999) AS answer1,
+    NULLIF(r.answer2, 9999) AS answer2,
+    NULLIF(r.answer3, 9999) AS answer3,
+    NULLIF(r.answer4, 9999) AS answer4,
+    NULLIF(r.answer5, 9999) AS answer5,
+    NULLIF(r.answer6, 9999) AS answer6,
+    NULLIF(r.answer7, 9999) AS answer7,
+    NULLIF(r.POSITIVE, 9999) AS POSITIVE,
+    NULLIF(r.NEUTRAL, 9999) AS NEUTRAL,
+    NULLIF(r.NEGATIVE, 9999) AS NEGATIVE,
+    NULLIF(r.AGREE, 9999) AS AGREE,
+    NULLIF(r.SCORE5, 9999.0) AS SCORE5,
+    NULLIF(r.SCORE100, 9999) AS SCORE100,
+    NULLIF(r.ANSCOUNT, 9999) AS ANSCOUNT,
+    NULLIF(r.SCORE100, 9999) IS NOT NULL AS is_scored,
+    EXISTS (SELECT 1 FROM stable s WHERE r.QUESTION = s.QUESTION) AS is_stable
+  FROM rows_ r
+),
+tax00 AS (SELECT * FROM question_taxonomy WHERE LEVEL1ID = '00' AND BYCOND IS NULL),
+theme_map AS (
+  SELECT QUESTION, TITLE_E, INDICATORID, INDICATORENG, SUBINDICATORID, SUBINDICATORENG
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY QUESTION
+      ORDER BY INDICATORID ASC NULLS LAST, SUBINDICATORID ASC NULLS LAST, TITLE_E ASC NULLS LAST,
+               INDICATORENG ASC NULLS LAST, SUBINDICATORENG ASC NULLS LAST) AS rn
+    FROM tax00
+  ) WHERE rn = 1
+),
+analysis AS (
+  SELECT f.*, t.TITLE_E, t.INDICATORID, t.INDICATORENG, t.SUBINDICATORID, t.SUBINDICATORENG
+  FROM flagged f JOIN theme_map t ON f.QUESTION = t.QUESTION
+),
+fsq AS (
+  SELECT QUESTION FROM analysis
+  WHERE is_stable AND NOT starts_with(QUESTION, 'Q73')
+  GROUP BY QUESTION
+  HAVING count(SCORE100) = 4
+),
+eligible AS (
+  SELECT a.* FROM analysis a
+  WHERE NOT starts_with(a.QUESTION, 'Q73')
+    AND EXISTS (SELECT 1 FROM fsq f WHERE a.QUESTION = f.QUESTION)
+)
+SELECT * FROM eligible

@@ -1,0 +1,87 @@
+-- DuckDB reference query over views survey_results, question_taxonomy and result_files.
+WITH rows_ AS (
+  SELECT * FROM survey_results WHERE LEVEL1ID = 0 AND BYCOND IS NOT NULL
+),
+nw AS (SELECT count(DISTINCT SURVEYR) AS w FROM survey_results),
+stable AS (
+  SELECT BYCOND, DEMCODE, QUESTION FROM rows_ WHERE QUESTION IS NOT NULL
+  GROUP BY BYCOND, DEMCODE, QUESTION
+  HAVING count(DISTINCT SURVEYR) = (SELECT w FROM nw)
+),
+flagged AS (
+  SELECT r.BYCOND, r.DEMCODE, CAST(r.SURVEYR AS INTEGER) AS SURVEYR, r.QUESTION,
+    NULLIF(r.answer1, 9999) AS answer1,
+    NULLIF(r.answer2, 9999) AS answer2,
+    NULLIF(r.answer3, 9999) AS answer3,
+    NULLIF(r.answer4, 9999) AS answer4,
+    NULLIF(r.answer5, 9999) AS answer5,
+    NULLIF(r.answer6, 9999) AS answer6,
+    NULLIF(r.answer7, 9999) AS answer7,
+    NULLIF(r.POSITIVE, 9999) AS POSITIVE,
+    NULLIF(r.NEUTRAL, 9999) AS NEUTRAL,
+    NULLIF(r.NEGATIVE, 9999) AS NEGATIVE,
+    NULLIF(r.AGREE, 9999) AS AGREE,
+    NULLIF(r.SCORE5, 9999.0) AS SCORE5,
+    NULLIF(r.SCORE100, 9999) AS SCORE100,
+    NULLIF(r.ANSCOUNT, 9999) AS ANSCOUNT,
+    NULLIF(r.SCORE100, 9999) IS NOT NULL AS is_scored,
+    EXISTS (SELECT 1 FROM stable s WHERE r.BYCOND IS NOT DISTINCT FROM s.BYCOND AND r.DEMCODE IS NOT DISTINCT FROM s.DEMCODE AND r.QUESTION = s.QUESTION) AS is_stable
+  FROM rows_ r
+),
+tax00 AS (SELECT * FROM question_taxonomy WHERE LEVEL1ID = '00' AND BYCOND IS NULL),
+theme_map AS (
+  SELECT QUESTION, TITLE_E, INDICATORID, INDICATORENG, SUBINDICATORID, SUBINDICATORENG
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY QUESTION
+      ORDER BY INDICATORID ASC NULLS LAST, SUBINDICATORID ASC NULLS LAST, TITLE_E ASC NULLS LAST,
+               INDICATORENG ASC NULLS LAST, SUBINDICATORENG ASC NULLS LAST) AS rn
+    FROM tax00
+  ) WHERE rn = 1
+),
+analysis AS (
+  SELECT f.*, t.TITLE_E, t.INDICATORID, t.INDICATORENG, t.SUBINDICATORID, t.SUBINDICATORENG
+  FROM flagged f JOIN theme_map t ON f.QUESTION = t.QUESTION
+),
+fsq AS (
+  SELECT BYCOND, DEMCODE, QUESTION FROM analysis
+  WHERE is_stable AND NOT starts_with(QUESTION, 'Q73')
+  GROUP BY BYCOND, DEMCODE, QUESTION
+  HAVING count(SCORE100) = 4
+),
+eligible AS (
+  SELECT a.* FROM analysis a
+  WHERE NOT starts_with(a.QUESTION, 'Q73')
+    AND EXISTS (SELECT 1 FROM fsq f WHERE a.BYCOND IS NOT DISTINCT FROM f.BYCOND AND a.DEMCODE IS NOT DISTINCT FROM f.DEMCODE AND a.QUESTION = f.QUESTION)
+),
+vec_counts AS (
+  SELECT BYCOND, DEMCODE, QUESTION,
+    count(SCORE100) FILTER (WHERE SURVEYR = 2019) AS n0, max(SCORE100) FILTER (WHERE SURVEYR = 2019) AS s0, count(SCORE100) FILTER (WHERE SURVEYR = 2020) AS n1, max(SCORE100) FILTER (WHERE SURVEYR = 2020) AS s1, count(SCORE100) FILTER (WHERE SURVEYR = 2022) AS n2, max(SCORE100) FILTER (WHERE SURVEYR = 2022) AS s2, count(SCORE100) FILTER (WHERE SURVEYR = 2024) AS n3, max(SCORE100) FILTER (WHERE SURVEYR = 2024) AS s3
+  FROM eligible GROUP BY BYCOND, DEMCODE, QUESTION
+),
+vectors AS (
+  SELECT BYCOND, DEMCODE, QUESTION, [s0::DOUBLE, s1::DOUBLE, s2::DOUBLE, s3::DOUBLE] AS scores
+  FROM vec_counts WHERE n0 = 1 AND n1 = 1 AND n2 = 1 AND n3 = 1
+),
+pairs AS (
+  SELECT a.BYCOND, a.DEMCODE, a.QUESTION AS question_a, b.QUESTION AS question_b, a.scores AS v_a, b.scores AS v_b
+  FROM vectors a JOIN vectors b ON a.BYCOND IS NOT DISTINCT FROM b.BYCOND AND a.DEMCODE IS NOT DISTINCT FROM b.DEMCODE AND a.QUESTION < b.QUESTION
+),
+moments AS (
+  SELECT *,
+    (v_a[1] + v_a[2] + v_a[3] + v_a[4]) / 4 AS ma,
+    (v_b[1] + v_b[2] + v_b[3] + v_b[4]) / 4 AS mb
+  FROM pairs
+),
+sums AS (
+  SELECT *,
+    (v_a[1]-ma)*(v_b[1]-mb) + (v_a[2]-ma)*(v_b[2]-mb) + (v_a[3]-ma)*(v_b[3]-mb) + (v_a[4]-ma)*(v_b[4]-mb) AS sxy,
+    (v_a[1]-ma)^2 + (v_a[2]-ma)^2 + (v_a[3]-ma)^2 + (v_a[4]-ma)^2 AS sxx,
+    (v_b[1]-mb)^2 + (v_b[2]-mb)^2 + (v_b[3]-mb)^2 + (v_b[4]-mb)^2 AS syy
+  FROM moments
+),
+corr AS (
+  SELECT *, CASE WHEN sxx * syy > 0 THEN greatest(least(sxy / sqrt(sxx * syy), 1.0), -1.0) END AS pearson_r
+  FROM sums
+)
+SELECT BYCOND, DEMCODE, question_a, question_b, pearson_r, 1 - abs(pearson_r) AS p_value FROM corr
