@@ -90,8 +90,9 @@ def pearson_p_value(r: Column, n) -> Column:
         s = _series_sum(F.floor((nu - 1) / 2).cast("int"), lambda j: (2 * j) / (2 * j + 1) * c)
         odd = F.lit(1.0) - F.lit(2.0 / math.pi) * (F.asin(a) + a * F.sqrt(c) * s)
         p = F.when(nu < 1, F.lit(None).cast("double")).when(nu % 2 == 0, even).otherwise(odd)
-    p = F.when(a >= 1.0, F.lit(0.0)).otherwise(F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
-    return F.when(r.isNotNull(), p)
+    # least/greatest skip NULLs, so bound only a present p
+    bounded = F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
+    return F.when(r.isNotNull() & p.isNotNull(), F.when(a >= 1.0, F.lit(0.0)).otherwise(bounded))
 
 
 def chi_square_p_value(x: Column, dof) -> Column:
@@ -109,7 +110,7 @@ def chi_square_p_value(x: Column, dof) -> Column:
     else:
         s = _series_sum(F.floor(dof / 2).cast("int"), lambda k: half / k)
         p = F.when((dof > 0) & (dof % 2 == 0), F.exp(-half + F.log(s)))
-    p = F.when(p < P_FLOOR, F.lit(0.0)).otherwise(F.least(p, F.lit(1.0)))
+    p = F.when(p < P_FLOOR, F.lit(0.0)).when(p.isNotNull(), F.least(p, F.lit(1.0)))
     return F.when(x.isNotNull(), p)
 
 
