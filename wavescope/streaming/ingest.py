@@ -72,7 +72,8 @@ def ingested_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every rejected line over every batch so far."""
-    return spark.read.schema(QUARANTINE_DDL).parquet(f"{out_dir}/quarantine")
+    columns = [part.split()[0] for part in QUARANTINE_DDL.split(", ")]
+    return spark.read.schema(QUARANTINE_DDL).parquet(f"{out_dir}/quarantine").select(*columns)
 
 
 def _feed_ddl() -> str:
