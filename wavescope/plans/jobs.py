@@ -335,9 +335,13 @@ def store_raw_by_wave(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = tables.new_work_dir(spark, "ingest")
     lines = result_files(spark, sf_dir)
-    classified = deliveries.classify_lines(deliveries.distinct_lines(lines))
-    tables.write_table(deliveries.typed_rows(classified), f"{out}/ingested")
-    tables.write_table(deliveries.rejected_rows(classified), f"{out}/quarantine")
+    # one parse feeds both outputs; a lost cached block is recomputed from the input
+    classified = deliveries.classify_lines(deliveries.distinct_lines(lines)).persist()
+    try:
+        tables.write_table(deliveries.typed_rows(classified), f"{out}/ingested")
+        tables.write_table(deliveries.rejected_rows(classified), f"{out}/quarantine")
+    finally:
+        classified.unpersist()
     return tables.read_table(spark, f"{out}/ingested")
 
 
