@@ -397,3 +397,7 @@ def org_chi_square_results(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def org_largest_declines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scopes.org_largest_declines(survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), SPEC)
+
+
+def group_largest_declines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return scopes.group_largest_declines(survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), SPEC)

@@ -97,6 +97,13 @@ def org_largest_declines(raw, taxonomy, spec=DEFAULT_SPEC, k: int = 3) -> DataFr
     return largest_declines(org_yoy_changes(raw, taxonomy, spec), None, year_from, year_to, k, ORG_UNIT)
 
 
+def group_largest_declines(raw, taxonomy, spec=DEFAULT_SPEC, k: int = 3) -> DataFrame:
+    """Per demographic group and theme, the k subthemes with the lowest delta
+    between the last two waves."""
+    year_from, year_to = spec.wave_pairs[-1]
+    return largest_declines(group_yoy_changes(raw, taxonomy, spec), None, year_from, year_to, k, DEMOGRAPHIC_GROUP)
+
+
 def slice_coverage(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Per demographic group: rows, questions scored in any wave, questions
     stable within the group."""
