@@ -270,7 +270,13 @@ def lowest_subtheme(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def theme_narrative(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return explore.theme_narrative(_yoy(spark, sf_dir), _theme_scores(spark, sf_dir), _indicator_map(spark, sf_dir), SPEC)
+    """The narrative reads the subtheme scores four ways; they are one row per
+    wave and subtheme, so they are checkpointed once instead of re-derived
+    from the raw table in every branch."""
+    tables.ensure_checkpoint_dir(spark)
+    scores = _theme_scores(spark, sf_dir).checkpoint(eager=True)
+    yoy = longitudinal.yoy_changes(scores, (), SPEC)
+    return explore.theme_narrative(yoy, scores, _indicator_map(spark, sf_dir), SPEC)
 
 
 # ------------------------------------------------------------------ checks
