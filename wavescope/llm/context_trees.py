@@ -35,25 +35,25 @@ def document_words(text: str) -> list[str]:
     return [w.decode() for w in text.encode().lower().split()] + [END]
 
 
-def byte_strings(words: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
+def byte_strings(words: pa.Array, kind: int, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of every word and the space after it, that byte and the
-    DEPTH before it as one number, the latest context byte first and the byte
+    `depth` before it as one number, the latest context byte first and the byte
     itself last; and the word it belongs to.  Before a word stand a space and
     the number of the document's kind."""
     data, offsets = text_bytes(words)
     length = np.diff(offsets)
-    size = length + DEPTH + 1
+    size = length + depth + 1
     at = np.cumsum(size) - size
     joined = np.full(size.sum(), kind, np.int64)
-    joined[at + DEPTH - 1] = joined[at + size - 1] = 0x20
-    joined[np.arange(len(data)) + np.repeat(at + DEPTH - offsets[:-1], length)] = data
+    joined[at + depth - 1] = joined[at + size - 1] = 0x20
+    joined[np.arange(len(data)) + np.repeat(at + depth - offsets[:-1], length)] = data
     word = np.repeat(np.arange(len(size)), size)
-    place = np.flatnonzero(np.arange(len(joined)) - at[word] >= DEPTH)
+    place = np.flatnonzero(np.arange(len(joined)) - at[word] >= depth)
     # nothing follows the end of a document
     place = place[~((joined[place] == 0x20) & (joined[place - 1] == 0x0A))]
     number = joined[place]
-    for back in range(1, DEPTH + 1):
-        number = number | joined[place - back] << (8 * (DEPTH + 1 - back))
+    for back in range(1, depth + 1):
+        number = number | joined[place - back] << (8 * (depth + 1 - back))
     return number, word[place]
 
 
@@ -163,11 +163,11 @@ def byte_scores(words: DataFrame, kinds: int) -> DataFrame:
     return counts.groupBy(latest.alias("latest")).applyInArrow(score, "string long, n long, score double")
 
 
-def score_words(words: DataFrame, kinds: int) -> DataFrame:
+def score_words(words: DataFrame, scores: DataFrame, kinds: int = 1, depth: int = DEPTH) -> DataFrame:
     """Add to a stored table of words `scores`, the log10 probability of each
-    word's bytes in a document of each kind.  Byte strings go to the tasks in
-    blocks of bounded size, and each block adds its share."""
-    scores = store(byte_scores(words, kinds), "byte-scores")
+    word's bytes in a document of each kind, from a stored table string, score.
+    Byte strings go to the tasks in blocks of bounded size, and each block adds
+    its share."""
     blocks = -(-scores.count() // STRINGS_PER_BLOCK)
     words = words.withColumn("scores", F.array_repeat(F.lit(0.0), kinds))
     for block in range(blocks):
@@ -179,7 +179,7 @@ def score_words(words: DataFrame, kinds: int) -> DataFrame:
                 place = batch.schema.get_field_index("scores")
                 total = np.asarray(batch.column(place).flatten()).reshape(-1, kinds).copy()
                 for kind in range(kinds):
-                    string, word = byte_strings(batch.column("term"), kind)
+                    string, word = byte_strings(batch.column("term"), kind, depth)
                     at = np.minimum(np.searchsorted(known, string), len(known) - 1)
                     total[:, kind] += np.bincount(word, np.where(known[at] == string, value[at], 0.0), batch.num_rows)
                 added = pa.ListArray.from_arrays(np.arange(0, total.size + 1, kinds, dtype=np.int32), total.ravel())
@@ -210,7 +210,7 @@ def score_documents(docs: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count_if(F.col("n_train") > 0)).first()
     columns = [f"score_{i}" for i in range(len(kinds))]
     values = store(
-        score_words(words, len(kinds)).select(
+        score_words(words, store(byte_scores(words, len(kinds)), "byte-scores"), len(kinds)).select(
             "term",
             "n",
             F.log10((F.col("n_train") + 1) / F.lit(float(total + distinct + 1))).alias("base_score"),

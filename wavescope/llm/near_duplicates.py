@@ -27,7 +27,8 @@ from wavescope.llm.words import shingles, slices, words
 SHINGLE_WORDS = 5
 # A set has to share three quarters of its tokens to be 3/4 similar to another.
 NUMERATOR, DENOMINATOR = 3, 4
-TOKENS_PER_TASK = 4_000_000
+TOKENS_PER_TASK = 2_000_000
+PROFILED_BYTES = 8 << 20
 SETS_PER_BLOCK = 4_000
 
 PROFILE = "part int, slice long, doc_id binary, size binary, content binary, slot binary, token binary"
@@ -42,13 +43,13 @@ def _sets(part: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
 
 
 def _profile(size: int, parts: int):
-    """For every batch of texts, a row (part -1) with each text's id, set size
+    """For every run of texts, a row (part -1) with each text's id, set size
     and digest, and for each part of the hash range a row with the shingles that
-    fall into it: 32 bits of each and the text's place in the batch."""
+    fall into it: 32 bits of each and the text's place in the run."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, size=PROFILED_BYTES)):
             sets = [x for part in slices(batch) for x in _sets(part, size)]
             counts = np.array([len(x) for x in sets], np.int64)
             digests = b"".join(hashlib.blake2b(x, digest_size=16).digest() for x in sets)
@@ -148,43 +149,35 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in pairs], pa.int64()), "b": pa.array([x for _, x in pairs], pa.int64())})
 
 
-def _similar_pairs(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between sets of a stored table doc_id, shingles."""
+def in_blocks(sets: DataFrame) -> DataFrame:
+    """Deal the sets of a stored table doc_id, shingles into blocks so that any
+    two similar ones meet in a task.  Adds block, one, other (the pieces of a
+    large block that meet) and task to group by."""
     tokens = store(sets.mapInArrow(_smallest_tokens, "doc_id long, token long"), "prefix-tokens")
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     hubs = tokens.join(shared, "token").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     blocks = store(connected_components(hubs), "blocks")
     # A block of too many sets is cut into pieces, and every two pieces meet in one task.
-    pieces = F.ceil(F.col("n") / F.lit(SETS_PER_BLOCK)).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int")
     dealt = (
         blocks.join(blocks.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
-        .select("node", F.col("component").alias("block"), pieces.alias("pieces"))
-        .withColumn("own", own)
+        .withColumn("pieces", F.ceil(F.col("n") / F.lit(SETS_PER_BLOCK)).cast("int"))
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
         .withColumn("each", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .select(F.col("node").alias("doc_id"), "block", F.least("own", "each").alias("one"), F.greatest("own", "each").alias("other"))
+        .select(
+            F.col("node").alias("doc_id"),
+            F.col("component").alias("block"),
+            F.least("own", "each").alias("one"),
+            F.greatest("own", "each").alias("other"),
+        )
     )
     tasks = tasks_for(blocks.count(), SETS_PER_BLOCK)
-    return (
-        sets.join(dealt, "doc_id")
-        .withColumn("task", F.pmod(F.xxhash64("block", "one", "other"), F.lit(tasks)))
-        .groupBy("task")
-        .applyInArrow(_links, "a long, b long")
-    )
-
-
-def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """Groups of documents connected by pairs whose shingle sets have a Jaccard
-    similarity of 3/4 or more.
+    return sets.join(dealt, "doc_id").withColumn("task", F.pmod(F.xxhash64("block", "one", "other"), F.lit(tasks)))
 
-    Words are runs of anything but white space, A-Z lower-cased.  A document's
-    set has its distinct runs of `size` words; with fewer words, the whole
-    sequence is one shingle.  Null, empty and blank texts have no shingles and
-    are linked with nothing.
 
-    docs: doc_id (unique integers) and text; other columns are ignored.
-    Returns one row per document: doc_id, n_shingles, component_id (smallest
-    doc_id of its group, its own if it has no near duplicate)."""
+def possible_duplicates(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of all texts (doc_id, n_shingles, content: a digest of the
+    set) and of the sets (doc_id, shingles) that share enough tokens with others
+    to be similar to one.  Equal sets are one set, of the smallest doc_id."""
     docs = docs.select("doc_id", "text")
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     profile = store(docs.mapInArrow(_profile(size, tasks_for(volume // 6, TOKENS_PER_TASK)), PROFILE), "shingle-profile")
@@ -202,8 +195,6 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
         .groupBy("slice")
         .applyInArrow(_sum_repeated, "slice long, slot int, repeated long")
     )
-    # Equal sets are one set, of the document with the smallest id.
-    same = texts.filter("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"))
     wanted = store(
         texts.join(repeated, ["slice", "slot"])
         .filter(F.col("repeated") * DENOMINATOR >= F.col("n_shingles") * NUMERATOR)
@@ -212,8 +203,26 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
         .select("doc_id"),
         "possible-duplicates",
     )
-    sets = store(join_measured(docs, wanted, "doc_id", "left_semi").mapInArrow(_shingle_table(size), "doc_id long, shingles binary"), "shingles")
-    groups = connected_components(_similar_pairs(sets)).select(F.col("node").alias("first"), "component")
+    sets = join_measured(docs, wanted, "doc_id", "left_semi").mapInArrow(_shingle_table(size), "doc_id long, shingles binary")
+    return texts.select("doc_id", "n_shingles", "content"), store(sets, "shingles")
+
+
+def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+    """Groups of documents connected by pairs whose shingle sets have a Jaccard
+    similarity of 3/4 or more.
+
+    Words are runs of anything but white space, A-Z lower-cased.  A document's
+    set has its distinct runs of `size` words; with fewer words, the whole
+    sequence is one shingle.  Null, empty and blank texts have no shingles and
+    are linked with nothing.
+
+    docs: doc_id (unique integers) and text; other columns are ignored.
+    Returns one row per document: doc_id, n_shingles, component_id (smallest
+    doc_id of its group, its own if it has no near duplicate)."""
+    texts, sets = possible_duplicates(docs, size)
+    links = in_blocks(sets).groupBy("task").applyInArrow(_links, "a long, b long")
+    groups = connected_components(links).select(F.col("node").alias("first"), "component")
+    same = texts.filter("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"))
     return (
         texts.join(same, "content", "left")
         .join(groups, "first", "left")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavescope.llm.suffix_intervals import maximal_repeats
-from wavescope.llm.tables import BROADCAST_ROWS, documents, store, tasks_for
+from wavescope.llm.tables import documents, store, tasks_for
 from wavescope.llm.words import prefix_hashes, slices, span_hashes, text_bytes
 
 PASSAGE_BYTES = 400
@@ -157,13 +157,6 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _with_lists(docs: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
-    """Join a stored table of lists by doc_id; broadcast while they hold at most
-    BROADCAST_ROWS entries in all."""
-    entries = lists.agg(F.sum(F.size(column))).first()[0] or 0
-    return docs.join(F.broadcast(lists) if entries <= BROADCAST_ROWS else lists, "doc_id", how)
-
-
 def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, key: int = KEY_BYTES) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts
     anywhere else, in the same document or another; repeats may overlap, and all
@@ -181,13 +174,12 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, key: int = KEY_
     alike = found.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
     keys = alike.groupBy("key").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("places")).filter("places > 1")
     shared = store(alike.join(keys, "key"), "shared-contexts")
-    places = store(
+    places = (
         shared.filter("contexts > 1")
         .groupBy(F.col("one.doc_id").alias("doc_id"))
-        .agg(F.collect_list(F.struct("key", "content", "lead", "one.first", "one.last")).alias("places")),
-        "places",
+        .agg(F.collect_list(F.struct("key", "content", "lead", "one.first", "one.last")).alias("places"))
     )
-    texts = _with_lists(docs, places, "places", "inner").mapInArrow(
+    texts = docs.join(places, "doc_id").mapInArrow(
         _cut_contexts(length), "key long, content long, lead int, bytes binary"
     )
     crowded = shared.filter(F.col("contexts") > CONTEXTS_PER_KEY).select("key").distinct()
@@ -215,7 +207,7 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, key: int = KEY_
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct((F.col("first") + F.col("span.start")).alias("start"), (F.col("first") + F.col("span.end")).alias("end"))).alias("spans"))
     )
-    return _with_lists(docs, store(spans, "repeated-spans"), "spans", "left").mapInArrow(
+    return docs.join(spans, "doc_id", "left").mapInArrow(
         _remove, f"doc_id long, n_bytes long, n_removed long, removed {SPANS}, kept binary"
     )
 
