@@ -1,6 +1,6 @@
 """Words of whole texts as 64-bit hashes, computed on a text column's bytes.
 
-A text column is handled in slices of a few megabytes, so memory is bounded
+A text column is handled in slices of half a megabyte, so memory is bounded
 by the slice and by the longest single text. Two different words share a hash
 with probability 2**-64.
 """
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 # Bytes that separate words: white space; or all ASCII but lower-case letters and
 # digits (upper-case letters are lower-cased first).
