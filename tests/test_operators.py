@@ -26,10 +26,10 @@ def test_sentinel_and_types(spark):
     assert row.answer1 == 0 and row.answer2 == 100
 
 
-def test_fractional_text_and_doubles_round_half_even(spark):
+def test_fractional_values_are_rounded(spark):
     df = spark.createDataFrame([("2.5", 2.5), ("3.5", 3.5), ("9999", 9999.0)], "SCORE100 string, ANSCOUNT double")
     got = [(r.SCORE100, r.ANSCOUNT) for r in prepare.clean_measures(df).collect()]
-    assert got == [(2, 2), (4, 4), (None, None)]
+    assert got == [(3, 2), (4, 4), (None, None)]
 
 
 def test_blank_bycond_is_not_population(spark):
@@ -228,3 +228,12 @@ def test_narrative_never_prints_null(spark):
     row = explore.theme_narrative(longitudinal.yoy_changes(scores), scores, im).first()
     assert row.worst_delta == pytest.approx(-4.5) and row.all_declined
     assert "null" not in row.summary and "-4.5" in row.summary
+
+
+def test_chi_square_keeps_missing_labels(spark):
+    rows = [
+        (w, "Q1", None, None, *shares, 100) for w, shares in ((2019, (20, 20, 20, 20, 20)), (2024, (40, 20, 20, 10, 10)))
+    ]
+    columns = "SURVEYR int, QUESTION string, INDICATORENG string, SUBINDICATORENG string, answer1 int, answer2 int, answer3 int, answer4 int, answer5 int, ANSCOUNT int"
+    [row] = chisquare.chi_square_results(spark.createDataFrame(rows, columns)).collect()
+    assert row.INDICATORENG is None and row.SUBINDICATORENG is None and row.chi2 > 0

@@ -8,18 +8,18 @@ from pyspark.sql import types as T
 
 
 def as_int(df: DataFrame, name: str) -> Column:
-    """The column as an int.  Fractional values round half to even instead of
-    being truncated, so a 2.5 read from text or a double becomes 2 and 3.5
-    becomes 4; text that is not a number raises, as a strict cast should."""
+    """The column as an int.  Fractional values are rounded instead of being
+    truncated: halves away from zero in text and decimals (2.5 becomes 3), to
+    even in doubles (2.5 becomes 2); text that is not a number raises, as a strict cast should."""
     kind = df.schema[name].dataType
     col = F.col(name)
     if isinstance(kind, (T.IntegerType, T.ShortType, T.ByteType)):
         return col
     if isinstance(kind, (T.LongType, T.DecimalType)):
-        return col.cast("int") if isinstance(kind, T.LongType) else F.bround(col, 0).cast("int")
+        return col.cast("int") if isinstance(kind, T.LongType) else F.round(col, 0).cast("int")
     if isinstance(kind, (T.DoubleType, T.FloatType)):
         return F.rint(col).cast("int")
-    return F.bround(F.trim(col).cast("decimal(38,10)"), 0).cast("int")
+    return F.round(F.trim(col).cast("decimal(38,10)"), 0).cast("int")
 
 
 def as_double(df: DataFrame, name: str) -> Column:

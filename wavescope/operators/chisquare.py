@@ -62,8 +62,8 @@ def chi_square_results(eligible: DataFrame, by: Sequence[str] = (), spec: Survey
         "SURVEYR",
         # labels are constant per question: carrying them as grouping keys
         # keeps the aggregate hash-based
-        F.coalesce("INDICATORENG", F.lit("")).alias("INDICATORENG"),
-        F.coalesce("SUBINDICATORENG", F.lit("")).alias("SUBINDICATORENG"),
+        "INDICATORENG",
+        "SUBINDICATORENG",
         *[count_from_percent(F.col(a), F.col("ANSCOUNT")).alias(f"_c{k}") for k, a in enumerate(ANSWERS)],
     )
     aggs = [
@@ -83,8 +83,6 @@ def chi_square_results(eligible: DataFrame, by: Sequence[str] = (), spec: Survey
     usable = usable & (sum(row_a[1:], row_a[0]) > 0) & (sum(row_b[1:], row_b[0]) > 0)
 
     dof = (2 - 1) * (len(ANSWERS) - 1)
-    # a table row may carry several labels only if the question has several
-    # label pairs; keep the first, as attach_labels does
     tests = tables.filter(usable).select(
         *by,
         "QUESTION",

@@ -3,21 +3,23 @@
 Questions are nodes and a correlation at or above a threshold is an edge.
 Components are found by minimum-label propagation with pointer jumping over
 DataFrames: each round every node takes the smallest label among itself and
-its neighbours, then the label of that label, until no label changes, which
-takes a number of rounds logarithmic in the component diameter.  The edge
+its neighbours, then the label of that label, until no label changes.  A long
+chain can take a round for each of its links.  The edge
 list is checkpointed once so rounds do not recompute it, and labels are
 checkpointed every few rounds so the plan does not grow without bound.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 4
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id in its component.
 
     nodes: column `node`; edges: columns `src`, `dst` (either direction).
@@ -29,7 +31,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         offers = (
             both.join(F.broadcast(labels.withColumnRenamed("node", "src")), "src")
             .groupBy(F.col("dst").alias("node"))

@@ -55,7 +55,7 @@ eligible AS (
     AND EXISTS (SELECT 1 FROM fsq f WHERE a.QUESTION = f.QUESTION)
 ),
 tables_ AS (
-  SELECT QUESTION, coalesce(INDICATORENG, '') AS INDICATORENG, coalesce(SUBINDICATORENG, '') AS SUBINDICATORENG,
+  SELECT QUESTION, INDICATORENG, SUBINDICATORENG,
     count(*) FILTER (WHERE SURVEYR = 2019) AS na, count(*) FILTER (WHERE SURVEYR = 2024) AS nb,
     max(round_even((answer1::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2019) AS a1,
     max(round_even((answer2::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2019) AS a2,
@@ -68,7 +68,7 @@ tables_ AS (
     max(round_even((answer4::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2024) AS b4,
     max(round_even((answer5::DOUBLE / 100) * ANSCOUNT, 0)) FILTER (WHERE SURVEYR = 2024) AS b5
   FROM eligible WHERE SURVEYR IN (2019, 2024)
-  GROUP BY QUESTION, coalesce(INDICATORENG, ''), coalesce(SUBINDICATORENG, '')
+  GROUP BY QUESTION, INDICATORENG, SUBINDICATORENG
 ),
 usable AS (
   SELECT *, (a1 + a2 + a3 + a4 + a5)::DOUBLE AS ra, (b1 + b2 + b3 + b4 + b5)::DOUBLE AS rb,

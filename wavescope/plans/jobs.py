@@ -1,10 +1,10 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input
 tables (survey_results, question_taxonomy, result_files as Parquet) and
-returns the result DataFrame.
+returns the result DataFrame.  Jobs that build a table of the survey store it
+under its name, in place of an earlier one, and return what was stored.
 
 Population results are computed straight from the inputs, so every job reads
-the whole tables and its work grows with them.  Jobs that write tables put
-them in a fresh folder under the session's shared checkpoint folder
+the whole tables and its work grows with them.  Written tables lie under the session's shared checkpoint folder
 (spark.checkpoint.dir).  Jobs with a theme or question parameter use the
 reader's defaults: the first theme in id order and, for drill-downs, that
 theme's question with the largest chi-square.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wavescope.operators import chisquare, correlation, explore, longitudinal, prepare, quality
 from wavescope.operators.clusters import question_clusters as find_clusters
@@ -95,45 +96,44 @@ def table_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_raw_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    path = f"{tables.new_work_dir(spark, 'raw')}/raw_results"
-    tables.write_table(survey_results(spark, sf_dir), path)
-    return tables.read_table(spark, path)
+    return tables.replace_named_table(survey_results(spark, sf_dir), "raw_results", sf_dir)
 
 
 def build_theme_map(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _theme_map(spark, sf_dir)
+    return tables.replace_named_table(_theme_map(spark, sf_dir), "theme_map", sf_dir)
 
 
 def build_indicator_map(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _indicator_map(spark, sf_dir)
+    return tables.replace_named_table(_indicator_map(spark, sf_dir), "indicator_map", sf_dir)
 
 
 def build_spine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _spine(spark, sf_dir)
+    return tables.replace_named_table(_spine(spark, sf_dir), "spine", sf_dir)
 
 
 def build_slices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return prepare.build_slices(survey_results(spark, sf_dir), SPEC)
+    return tables.replace_named_table(prepare.build_slices(survey_results(spark, sf_dir), SPEC), "slices", sf_dir)
 
 
 def build_analysis(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _analysis(spark, sf_dir)
+    return tables.replace_named_table(_analysis(spark, sf_dir), "analysis", sf_dir)
 
 
 def theme_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _theme_scores(spark, sf_dir)
+    return tables.replace_named_table(_theme_scores(spark, sf_dir), "theme_scores", sf_dir)
 
 
 def yoy_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _yoy(spark, sf_dir)
+    return tables.replace_named_table(_yoy(spark, sf_dir), "yoy_changes", sf_dir)
 
 
 def question_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _correlations(spark, sf_dir)
+    return tables.replace_named_table(_correlations(spark, sf_dir), "question_correlations", sf_dir)
 
 
 def chi_square_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _chi(spark, sf_dir)
+    typed = _chi(spark, sf_dir).to(T.StructType.fromDDL(chisquare.CHI_SQUARE_DDL))
+    return tables.replace_named_table(typed, "chi_square_results", sf_dir)
 
 
 # ------------------------------------------------------------ building blocks
@@ -290,7 +290,7 @@ def slice_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def describe_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.describe_columns(spark, build_raw_results(spark, sf_dir))
+    return quality.describe_columns(spark, survey_results(spark, sf_dir))
 
 
 def sample_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -315,9 +315,8 @@ def question_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --------------------------------------------------------------- storage
 
 def write_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    path = f"{tables.new_work_dir(spark, 'write')}/survey_results"
-    tables.write_table(survey_results(spark, sf_dir).select("SURVEYR", "LEVEL1ID", "QUESTION", "SCORE100"), path)
-    return tables.read_table(spark, path)
+    stored = tables.replace_named_table(survey_results(spark, sf_dir), "survey_results", sf_dir)
+    return stored.select("SURVEYR", "LEVEL1ID", "QUESTION", "SCORE100")
 
 
 def write_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -331,9 +330,8 @@ def read_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def store_raw_by_wave(spark: SparkSession, sf_dir: str) -> DataFrame:
-    path = f"{tables.new_work_dir(spark, 'by_wave')}/raw_results"
-    tables.write_table(survey_results(spark, sf_dir), path, partition_by=("SURVEYR",))
-    return tables.read_table(spark, path).select(*[name for name, _ in RESULT_COLUMNS])
+    stored = tables.replace_named_table(survey_results(spark, sf_dir), "raw_results_by_wave", sf_dir, partition_by=("SURVEYR",))
+    return stored.select(*[name for name, _ in RESULT_COLUMNS])
 
 
 # -------------------------------------------------------------- deliveries
@@ -352,7 +350,7 @@ def ingest_results(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return deliveries.quarantine_lines(result_files(spark, sf_dir))
+    return tables.replace_named_table(deliveries.quarantine_lines(result_files(spark, sf_dir)), "quarantine", sf_dir)
 
 
 def upsert_results(spark: SparkSession, sf_dir: str) -> DataFrame:

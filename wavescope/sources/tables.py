@@ -8,6 +8,7 @@ is never mistaken for a finished table.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,3 +74,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     setting exists but the context has none yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_root(spark))
+
+
+def replace_named_table(df: DataFrame, name: str, source: str, **layout) -> DataFrame:
+    """Write `df` as the table `name` built from the folder `source`, in place of
+    an earlier one, and return the stored table.  Tables of different sources lie
+    apart."""
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/wavescope/tables/{hashlib.md5(source.encode()).hexdigest()}/{name}"
+    write_table(df, path, **layout)
+    return read_table(spark, path)
