@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from wavescope.sources.tables import new_work_dir
 
 BROADCAST_ROWS = 1_000_000
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 2_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,9 +20,16 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write the table once, so later steps neither recompute it nor depend on
     the executors that made it, and read it back."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(ARROW_ROWS)
+    # whole texts are long: fewer at a time go to and from Python
+    spark.conf.set(ARROW_ROWS, min(int(before), TEXTS_PER_BATCH) if int(before) > 0 else TEXTS_PER_BATCH)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_measured(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
