@@ -4,7 +4,7 @@ shingles, complete for all pairs.
 A document can only have a near duplicate if most of its shingles occur in
 other documents too.  So shingles are counted first, packed into short hashes;
 that leaves few documents.  Of these, two similar ones share at least one of
-their smallest shingles (prefix filter), which puts them into one block, and a
+their first shingles in order of rarity (prefix filter), which puts them into one block, and a
 signature tree finds the similar pairs of each block.
 """
 
@@ -30,6 +30,7 @@ NUMERATOR, DENOMINATOR = 3, 4
 TOKENS_PER_TASK = 2_000_000
 PROFILED_BYTES = 8 << 20
 SETS_PER_BLOCK = 4_000
+COMMON_TOKENS = 1 << 18
 
 PROFILE = "part int, slice long, doc_id binary, size binary, content binary, slot binary, token binary"
 
@@ -124,16 +125,24 @@ def _shingle_table(size: int):
     return shingle
 
 
-def _smallest_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The prefix of each set: so many of its smallest tokens that a similar
-    set's prefix has one of them."""
-    for batch in batches:
-        sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("shingles")]
-        length = [len(x) + (-NUMERATOR * len(x) // DENOMINATOR) + 1 for x in sets]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(np.asarray(batch.column("doc_id")), length)), pa.array(np.concatenate([x[:n] for x, n in zip(sets, length, strict=True)]))],
-            names=["doc_id", "token"],
-        )
+def _first_tokens(common: np.ndarray, rank: np.ndarray):
+    """The prefix of each set: so many of its first tokens that a similar set's
+    prefix has one of them.  Rare tokens come first, by value, then the common
+    ones (ascending, with their rank by frequency)."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = []
+            for tokens in (np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("shingles")):
+                length = len(tokens) + (-NUMERATOR * len(tokens) // DENOMINATOR) + 1
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+                    tokens = tokens[np.argsort(np.where(common[at] == tokens, rank[at], -1), kind="stable")]
+                prefixes.append(tokens[:length])
+            owner = np.repeat(np.asarray(batch.column("doc_id")), [len(x) for x in prefixes])
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(prefixes))], names=["doc_id", "token"])
+
+    return first
 
 
 def _links(table: pa.Table) -> pa.Table:
@@ -153,7 +162,13 @@ def in_blocks(sets: DataFrame) -> DataFrame:
     """Deal the sets of a stored table doc_id, shingles into blocks so that any
     two similar ones meet in a task.  Adds block, one, other (the pieces of a
     large block that meet) and task to group by."""
-    tokens = store(sets.mapInArrow(_smallest_tokens, "doc_id long, token long"), "prefix-tokens")
+    # Passages that many texts share would tie unlike texts into one block, so
+    # the most frequent tokens come last.  Any order that all sets keep is exact.
+    none = np.zeros(0, np.int64)
+    counted = sets.mapInArrow(_first_tokens(none, none), "doc_id long, token long").groupBy("token").count().filter("count > 2")
+    common = counted.orderBy(F.desc("count"), "token").limit(COMMON_TOKENS).select("token").toArrow().column("token").to_numpy()
+    order = np.argsort(common)
+    tokens = store(sets.mapInArrow(_first_tokens(common[order], len(common) - order), "doc_id long, token long"), "prefix-tokens")
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     hubs = tokens.join(shared, "token").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     blocks = store(connected_components(hubs), "blocks")
