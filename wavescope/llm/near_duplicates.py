@@ -43,6 +43,16 @@ def _sets(part: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
         yield tokens[np.concatenate([[True], tokens[1:] != tokens[:-1]])] if len(tokens) else tokens
 
 
+def _pack_slots(slot: np.ndarray) -> bytes:
+    """Ascending slots as the gaps between them, each as wide as the largest needs."""
+    gaps = np.diff(slot, prepend=0)
+    return gaps.astype(np.min_scalar_type(int(gaps.max()))).tobytes()
+
+
+def _unpack_slots(packed: pa.Buffer, count: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, f"u{packed.size // count}"), dtype=np.int32)
+
+
 def _profile(size: int, parts: int):
     """For every run of texts, a row (part -1) with each text's id, set size
     and digest, and for each part of the hash range a row with the shingles that
@@ -64,7 +74,7 @@ def _profile(size: int, parts: int):
             rows = [(-1, number, ids.tobytes(), counts.tobytes(), digests, None, None)]
             for p in np.flatnonzero(np.diff(edges)).tolist():
                 own = slice(edges[p], edges[p + 1])
-                rows.append((p, number, None, None, None, slot[own].tobytes(), token[own].tobytes()))
+                rows.append((p, number, None, None, None, _pack_slots(slot[own]), token[own].tobytes()))
             number += 1
             kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
             names = ["part", "slice", "doc_id", "size", "content", "slot", "token"]
@@ -96,7 +106,7 @@ def _count_repeated(table: pa.Table) -> pa.Table:
     del ordered
     at = np.minimum(np.searchsorted(again, token), max(len(again) - 1, 0))
     repeated = again[at] == token if len(again) else np.zeros(len(token), bool)
-    slot = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("slot")])[repeated]
+    slot = np.concatenate([_unpack_slots(x.as_buffer(), len(t)) for x, t in zip(table.column("slot"), tokens, strict=True)])[repeated]
     both, count = np.unique(owner[repeated].astype(np.int64) << 32 | slot, return_counts=True)
     edges = np.searchsorted(both, np.arange(len(tokens) + 1, dtype=np.int64) << 32)
     rows = np.flatnonzero(np.diff(edges))
