@@ -56,7 +56,7 @@ def _unpack_slots(packed: pa.Buffer, count: int) -> np.ndarray:
 def _profile(size: int, parts: int):
     """For every run of texts, a row (part -1) with each text's id, set size
     and digest, and for each part of the hash range a row with the shingles that
-    fall into it: 32 bits of each and the text's place in the run."""
+    fall into it: 24 bits of each and the text's place in the run."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -69,7 +69,8 @@ def _profile(size: int, parts: int):
             part = ((tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(parts + 1))
-            slot, token = slot[order], tokens[order].astype(np.uint32)
+            slot = slot[order]
+            token = tokens[order].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
             ids = np.asarray(batch.column("doc_id").cast(pa.int64()))
             rows = [(-1, number, ids.tobytes(), counts.tobytes(), digests, None, None)]
             for p in np.flatnonzero(np.diff(edges)).tolist():
@@ -95,10 +96,16 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _unpack_tokens(packed: pa.Buffer) -> np.ndarray:
+    three = np.frombuffer(packed, np.uint8).reshape(-1, 3)
+    return np.pad(three, ((0, 0), (0, 1))).view("<u4").ravel()
+
+
 def _count_repeated(table: pa.Table) -> pa.Table:
     """Of one part of the hash range: how many tokens of each text occur in
-    another text too, packed by slice."""
-    tokens = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("token")]
+    another text too, packed by slice.  Tokens that share 24 bits count as one,
+    so the count can be too high, never too low."""
+    tokens = [_unpack_tokens(x.as_buffer()) for x in table.column("token")]
     owner = np.repeat(np.arange(len(tokens), dtype=np.uint32), [len(x) for x in tokens])
     token = np.concatenate(tokens)
     ordered = np.sort(token)
