@@ -48,6 +48,13 @@ def test_copies_are_one_line(spark):
     assert deliveries.ingest_results(lines.unionByName(lines)).count() == 1
 
 
+def test_rejected_line_landed_twice_is_quarantined_once(spark, scratch):
+    for part in ("one", "two"):
+        _lines(spark, [GOOD + ",extra"]).coalesce(1).write.parquet(f"{scratch}/landing/{part}")
+    ingest.run_ingest(spark, f"{scratch}/landing/*", f"{scratch}/out", max_files_per_trigger=1)
+    assert ingest.quarantined(spark, f"{scratch}/out").count() == 1
+
+
 def test_stream_restart_matches_batch(spark, scratch):
     source = spark.read.parquet(f"{data_root()}/sf0.001/result_files.parquet")
     files = [r.file_name for r in source.select("file_name").distinct().orderBy("file_name").collect()]

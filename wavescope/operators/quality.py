@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavescope.functions.keys import keyed_join
 from wavescope.spec import RESULT_KEY
 
 
@@ -33,10 +34,12 @@ def duplicate_key_report(raw: DataFrame, key: Sequence[str] = RESULT_KEY) -> Dat
     """Result keys (NULLs equal to NULLs) held by more than one row: how many
     rows, and how many distinct full rows among them (1 = exact repeats only).
 
-    Two hash aggregates: the first collapses identical rows on the map side,
-    so a key repeated across a third of the table shrinks to its versions
-    before the second groups by key."""
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    Rows are counted by key first, so only those of repeated keys are compared
+    in full.  That comparison collapses identical rows on the map side: a key
+    repeated across a third of the table shrinks to its versions before they
+    are grouped by key."""
+    repeated = raw.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).select(*key)
+    versions = keyed_join(raw, repeated, null_safe=key, how="left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(*key)
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))

@@ -71,9 +71,9 @@ def ingested_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every rejected line over every batch so far."""
+    """Every rejected line over every batch so far, once however often it landed."""
     columns = [part.split()[0] for part in QUARANTINE_DDL.split(", ")]
-    return spark.read.schema(QUARANTINE_DDL).parquet(f"{out_dir}/quarantine").select(*columns)
+    return spark.read.schema(QUARANTINE_DDL).parquet(f"{out_dir}/quarantine").select(*columns).distinct()
 
 
 def _feed_ddl() -> str:
