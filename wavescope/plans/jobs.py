@@ -72,6 +72,15 @@ def _chi(spark, sf_dir):
     return chisquare.chi_square_results(_eligible(spark, sf_dir), (), SPEC)
 
 
+def _stored_analysis_and_chi(spark, sf_dir):
+    """The analysis rows of the whole population, few at any scale and read
+    several times by the significance views, checkpointed once, and their
+    chi-square results."""
+    tables.ensure_checkpoint_dir(spark)
+    analysis = _analysis(spark, sf_dir).checkpoint(eager=True)
+    return analysis, chisquare.chi_square_results(longitudinal.eligible_rows(analysis, (), SPEC), (), SPEC)
+
+
 def _correlations(spark, sf_dir):
     return correlation.question_correlations(_eligible(spark, sf_dir), (), SPEC)
 
@@ -236,7 +245,8 @@ def delta_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def significance_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return explore.significance_table(_chi(spark, sf_dir), _analysis(spark, sf_dir), _first_theme(spark, sf_dir), SPEC)
+    analysis, chi = _stored_analysis_and_chi(spark, sf_dir)
+    return explore.significance_table(chi, analysis, _first_theme(spark, sf_dir), SPEC)
 
 
 def significance_display(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -244,14 +254,16 @@ def significance_display(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def top_shift_question(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return explore.top_shift_question(_chi(spark, sf_dir), _analysis(spark, sf_dir), SPEC)
+    analysis, chi = _stored_analysis_and_chi(spark, sf_dir)
+    return explore.top_shift_question(chi, analysis, SPEC)
 
 
 def response_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drill-down into the first theme's question with the largest shift."""
-    top = top_shift_question(spark, sf_dir).filter(F.col("INDICATORENG") == _first_theme(spark, sf_dir))
+    analysis, chi = _stored_analysis_and_chi(spark, sf_dir)
+    top = explore.top_shift_question(chi, analysis, SPEC).filter(F.col("INDICATORENG") == _first_theme(spark, sf_dir))
     question = top.select("QUESTION").limit(1).scalar()
-    return explore.response_distribution(_analysis(spark, sf_dir), question, SPEC.compared_waves)
+    return explore.response_distribution(analysis, question, SPEC.compared_waves)
 
 
 def largest_declines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -354,10 +366,12 @@ def quarantine_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    path = f"{tables.new_work_dir(spark, 'upsert')}/survey_results"
-    feed = deliveries.ingest_results(result_files(spark, sf_dir))
-    tables.write_table(merge.upsert_results(survey_results(spark, sf_dir), feed), path)
-    return tables.read_table(spark, path)
+    """The latest delivered rows are stored first, so that each line is parsed once."""
+    out = tables.new_work_dir(spark, "upsert")
+    tables.write_table(merge.latest_per_key(deliveries.ingest_results(result_files(spark, sf_dir))), f"{out}/delivered")
+    merged = merge.replace_keys(survey_results(spark, sf_dir), tables.read_table(spark, f"{out}/delivered"))
+    tables.write_table(merged, f"{out}/survey_results")
+    return tables.read_table(spark, f"{out}/survey_results")
 
 
 def stream_ingest_results(spark: SparkSession, sf_dir: str) -> DataFrame:

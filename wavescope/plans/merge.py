@@ -31,6 +31,12 @@ def upsert_results(results: DataFrame, feed: DataFrame, key: Sequence[str] = RES
     single latest delivered row; other keys keep their rows (repeats
     included) and new keys are added.  Applying the same feed again gives
     the same table."""
-    winners = latest_per_key(feed, key, RESULT_NAMES)
+    return replace_keys(results, latest_per_key(feed, key, RESULT_NAMES), key)
+
+
+def replace_keys(results: DataFrame, winners: DataFrame, key: Sequence[str] = RESULT_KEY) -> DataFrame:
+    """The results table with the rows of `winners`, one per key, in place of all
+    its rows with those keys.  The winners are read twice, so pass a stored table
+    where they are costly to find."""
     kept = keyed_join(results.select(*RESULT_NAMES), winners.select(*key), null_safe=key, how="left_anti")
     return kept.unionByName(winners)
