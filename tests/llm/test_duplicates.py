@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from wavescope.llm import repeated_passages
+from wavescope.llm import near_duplicates, repeated_passages
 from wavescope.llm.exact_dedup import exact_duplicates
 from wavescope.llm.line_dedup import later_matches, remove_repeated_lines
 from wavescope.llm.near_duplicates import near_duplicate_groups
@@ -67,6 +67,20 @@ def test_near_duplicate_groups(texts):
     assert len(set(group)) < len(rows) - 5
 
 
+def test_tasks_of_a_large_block_are_bounded(spark, monkeypatch):
+    """400 sets in one block, cut into pieces of about 20: every two sets meet,
+    and no task has more than a few pieces."""
+    monkeypatch.setattr(near_duplicates, "SETS_PER_BLOCK", 20)
+    shared = np.arange(1, 60, dtype=np.uint64)
+    rows = [(i, np.append(shared, np.uint64(1000 + i)).tobytes()) for i in range(400)]
+    dealt = near_duplicates.in_blocks(spark.createDataFrame(rows, "doc_id long, shingles binary")).select("doc_id", "task").collect()
+    tasks = {}
+    for r in dealt:
+        tasks.setdefault(r.task, set()).add(r.doc_id)
+    assert len({(a, b) for own in tasks.values() for a in own for b in own}) == 400 * 400
+    assert max(map(len, tasks.values())) <= 200
+
+
 def test_repeated_lines(texts):
     base = prose(5, 60)
     near = [*base[:30], "other", *base[31:]]

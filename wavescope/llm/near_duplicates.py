@@ -202,7 +202,8 @@ def in_blocks(sets: DataFrame) -> DataFrame:
             F.greatest("own", "each").alias("other"),
         )
     )
-    tasks = tasks_for(blocks.count(), SETS_PER_BLOCK)
+    # Every set of a cut block is there once for each piece, so those rows count, not the sets.
+    tasks = tasks_for(dealt.count(), SETS_PER_BLOCK)
     return sets.join(dealt, "doc_id").withColumn("task", F.pmod(F.xxhash64("block", "one", "other"), F.lit(tasks)))
 
 
