@@ -1,6 +1,6 @@
 """Preparation of a document collection for language-model training.
 
-STAGES in order: drop texts without a recognisable language, keep one of each
+STAGES in order: drop texts whose language is not recognised, keep one of each
 group of equal texts, keep one of each group of near duplicates, drop documents
 that contain passages of the benchmark, and encode what is left.  Each stage
 takes (spark, docs, folder), where folder holds the other tables, and works on
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wavescope.llm.bpe import encode_documents, word_model
 from wavescope.llm.exact_dedup import exact_duplicates
-from wavescope.llm.language_id import UNDETERMINED, identify_languages
+from wavescope.llm.language_id import UNDETERMINED, has_letter, held_out_third, identify_languages, least_probability
 from wavescope.llm.near_duplicates import near_duplicate_groups
 from wavescope.llm.phrase_index import phrase_matches
 from wavescope.llm.tables import documents, join_measured, store
@@ -28,8 +28,14 @@ def _without(docs: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame:
 
 
 def recognised_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text has letters, so that it can be in a language."""
-    return _without(docs, identify_languages(docs, docs), F.col("lang_pred") == UNDETERMINED)
+    """Documents whose language the network recognises: its probability is not
+    among those at which labelled documents, held out from training, are mostly
+    mistaken.  If no document has a label to learn from, all with a letter."""
+    judged = store(identify_languages(docs, docs.filter(~held_out_third())), "languages")
+    if judged.filter(F.col("lang_pred") != UNDETERMINED).isEmpty():
+        return docs.filter(has_letter("text"))
+    least = least_probability(judged.join(docs.filter(held_out_third()).select("doc_id", "lang"), "doc_id"))
+    return _without(docs, judged, (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

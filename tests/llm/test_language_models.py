@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wavescope.llm.bpe import encode_documents, word_model
 from wavescope.llm.context_trees import score_documents
-from wavescope.llm.language_id import identify_languages
+from wavescope.llm.language_id import held_out_third, identify_languages, least_probability
 from wavescope.llm.phrase_index import phrase_matches
 from wavescope.llm.quality import classify_quality
 from wavescope.llm.token_counts import byte_model, count_tokens
@@ -57,6 +58,27 @@ def test_languages(spark, texts):
     assert {r.lang_pred for r in identify_languages(texts(rows), labelled.limit(0)).collect()} == {"und"}
 
 
+def test_texts_without_a_recognised_language_are_dropped(spark, texts):
+    """Without labels every text with a letter stays; with them the network decides."""
+    rows = [None, "12 34!", *sentences("aa", 90), *sentences("bb", 90)]
+    unlabelled = texts(rows).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.recognised_languages(spark, unlabelled, "").collect()} == set(range(2, 182))
+    # made-up texts of both languages, which have no right answer among the two
+    mixed = [f"{a[:60]} {b[:60]}" for a, b in zip(sentences("aa", 60, 2), sentences("bb", 60, 2), strict=True)]
+    labelled = texts([*rows, *mixed]).withColumn("lang", F.when(F.col("doc_id") < 92, "aa").when(F.col("doc_id") < 182, "bb").otherwise("mixed"))
+    labelled = labelled.withColumn("lang", F.when((F.col("lang") == "mixed") & ~held_out_third(), None).otherwise(F.col("lang")))
+    kept = {r.doc_id for r in corpus_pipeline.recognised_languages(spark, labelled, "").collect()}
+    assert len(kept & set(range(2, 182))) >= 178 and len(kept - set(range(182))) <= 10 and not kept & {0, 1}
+
+
+def test_least_probability(spark):
+    rows = [("a", "b", 0.3), ("a", "b", 0.4), ("a", "a", 0.45), ("a", "b", 0.5), ("b", "a", 0.5), ("a", "a", 0.6), ("b", "b", 0.9), ("a", "b", 0.95), ("a", None, 0.1)]
+    judged = spark.createDataFrame(rows, "lang_pred string, lang string, score double")
+    assert least_probability(judged) == pytest.approx(0.6, abs=0.002)
+    assert least_probability(judged.filter("lang_pred = lang")) == pytest.approx(0.45, abs=0.002)
+    assert least_probability(judged.limit(0)) == 0
+
+
 def test_scores_prefer_text_like_the_training_text(texts):
     rows = [*sentences("aa", 50), *sentences("aa", 5, 1), "zq xj 9%", None]
     docs = texts(rows).withColumn("kind", F.when(F.col("doc_id") < 50, "aa"))

@@ -9,6 +9,7 @@ and states use piecewise linear activations, which cost little for each byte.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ TRAINING_DOCUMENTS = 4000  # the most labelled documents to learn from
 PASSAGE = 64
 ROUNDS, BATCH, RATE = 240, 96, 0.015
 RUN = 128  # bytes read from a fresh state
+PROBABILITY_STEPS = 1000  # thresholds to choose from
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -215,6 +217,31 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
+def has_letter(text: str) -> Column:
+    """True for texts that can be in a language."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
+def least_probability(judged: DataFrame) -> float:
+    """The probability from which on predictions are trusted: that at which
+    rejecting wrong predictions and keeping right ones makes the fewest mistakes,
+    raised to the next one that a labelled document has.  So a text that is less
+    certain than all labelled ones is not trusted either.  0 without any.
+
+    judged: lang_pred, score, and lang, the true language; rows without one are
+    left out."""
+    step = F.floor(F.col("score") * PROBABILITY_STEPS).cast("int")
+    gain = F.sum(F.when(F.col("lang_pred") == F.col("lang"), -1).otherwise(1))
+    known = judged.filter((F.col("lang_pred") != UNDETERMINED) & F.col("lang").isNotNull())
+    rows = known.groupBy(step.alias("step")).agg(gain.alias("gain")).orderBy("step").collect()
+    best, total, least = 0, 0, rows[0].step if rows else 0
+    for row, following in itertools.pairwise(rows):
+        total += row.gain
+        if total > best:
+            best, least = total, following.step
+    return least / PROBABILITY_STEPS
+
+
 def held_out_third(doc_id: str = "doc_id") -> Column:
     """True for the third of documents, by a checksum of the id, that the
     language model does not learn from."""
