@@ -88,6 +88,16 @@ def test_scores_prefer_text_like_the_training_text(texts):
     assert (got[56].n_tokens, got[56].n_known, got[56].train_tokens) == (1, 1, 50 * 26)
 
 
+def test_quality_sees_order_and_repetition(texts):
+    # made-up junk: ordinary words in another order, and one of them again and again
+    rows = ["one two three four five six"] * 40 + ["six four two one five three", "two " * 50]
+    docs = texts(rows).withColumn("lang", F.lit("aa"))
+    *good, shuffled, repeated = classify_quality(docs, docs.filter("doc_id < 40")).orderBy("doc_id").collect()
+    assert all(r.kept for r in good)
+    assert shuffled.perplexity > shuffled.threshold and not shuffled.kept
+    assert repeated.repeated > repeated.most_repeated and not repeated.kept
+
+
 def test_quality(texts):
     rows = [*sentences("aa", 50), *sentences("aa", 5, 1), "}{ ]] 9% ^^ ~~ 00"]
     docs = texts(rows).withColumn("lang", F.when(F.col("doc_id") != 3, "aa"))

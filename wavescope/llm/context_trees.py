@@ -3,15 +3,13 @@
 Each byte is eight binary decisions.  For each decision there is one
 Krichevsky-Trofimov estimate for every context of zero to DEPTH preceding bytes,
 and the tree weighs shorter against longer contexts by how well each explains
-the training text.  Before a word's first byte stands the kind of its document,
-such as the language, in place of earlier words.  So a word costs the same
-wherever it stands in a text: it is scored once for each kind, and documents sum
-their words.
+the training text.  Contexts run on across words, from the start of a text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +18,12 @@ from pyspark.sql import functions as F
 
 from wavescope.llm.tables import documents, store
 from wavescope.llm.term_sums import count_terms, sum_terms
-from wavescope.llm.words import text_bytes
+from wavescope.llm.words import slices
 
 DEPTH = 5
 STRINGS_PER_BLOCK = 4_000_000
-# kinds of documents: the most frequent languages, and one for all others
-MOST_KINDS = 8
-OTHER = ""
+COUNTED_BYTES = 4 << 20
+TRAINING = "training"
 END = "\n"  # ends a document; words have no white space
 
 
@@ -35,26 +32,50 @@ def document_words(text: str) -> list[str]:
     return [w.decode() for w in text.encode().lower().split()] + [END]
 
 
-def byte_strings(words: pa.Array, kind: int, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word and the space after it, that byte and the
-    `depth` before it as one number, the latest context byte first and the byte
-    itself last; and the word it belongs to.  Before a word stand a space and
-    the number of the document's kind."""
-    data, offsets = text_bytes(words)
-    length = np.diff(offsets)
-    size = length + depth + 1
-    at = np.cumsum(size) - size
-    joined = np.full(size.sum(), kind, np.int64)
-    joined[at + depth - 1] = joined[at + size - 1] = 0x20
-    joined[np.arange(len(data)) + np.repeat(at + depth - offsets[:-1], length)] = data
-    word = np.repeat(np.arange(len(size)), size)
-    place = np.flatnonzero(np.arange(len(joined)) - at[word] >= depth)
-    # nothing follows the end of a document
-    place = place[~((joined[place] == 0x20) & (joined[place - 1] == 0x0A))]
-    number = joined[place]
+def byte_strings(texts: pa.Array, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every text, that byte and the `depth` before it as one
+    number, the latest context byte first and the byte itself last; and the text
+    it belongs to.  A text is its words, each with a space after it, then the
+    end; before it stand the ends of others."""
+    before = END.encode() * depth
+    runs = [before + b" ".join([*(x.as_py() or "").encode().lower().split(), END.encode()]) for x in texts]
+    size = np.array([len(x) for x in runs], np.int64)
+    data = np.frombuffer(b"".join(runs), np.uint8).astype(np.int64)
+    number = data.copy()
     for back in range(1, depth + 1):
-        number = number | joined[place - back] << (8 * (depth + 1 - back))
-    return number, word[place]
+        number[back:] |= data[:-back] << (8 * (depth + 1 - back))
+    text = np.repeat(np.arange(len(size)), size)
+    own = np.arange(len(data)) - (np.cumsum(size) - size)[text] >= depth
+    return number[own], text[own]
+
+
+def count_strings(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Every string of `depth` + 1 bytes in the running texts, with its
+    occurrences in those to learn from.  docs: text, learned (boolean).  Returns
+    string, n (0 for strings that only other texts have)."""
+
+    def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        string, place = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+        return string, np.bincount(place, np.concatenate([n for _, n in parts]), len(string))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in (part for whole in batches for part in slices(whole, size=COUNTED_BYTES)):
+            string, text = byte_strings(batch.column("text"), depth)
+            parts.append(merge([(string, np.asarray(batch.column("learned").cast(pa.int8()))[text])]))
+            if sum(len(x) for x, _ in parts) > STRINGS_PER_BLOCK:
+                parts = [merge(parts)]
+                if len(parts[0][0]) > STRINGS_PER_BLOCK // 2:
+                    yield from flush(parts.pop())
+        if parts:
+            yield from flush(merge(parts))
+
+    def flush(counted: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array(counted[0]), pa.array(counted[1].astype(np.int64))], names=["string", "n"])
+
+    learned = F.coalesce("learned", F.lit(False)).alias("learned")
+    counts = docs.select("text", learned).mapInArrow(count, "string long, n long")
+    return store(counts.groupBy("string").agg(F.sum("n").alias("n")), "byte-strings")
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -123,25 +144,10 @@ def _subtree(table: pa.Table) -> pa.Table:
     return pa.table({"node": np.arange(256), "zeros": totals[:, 0], "ones": totals[:, 1], "below": totals[:, 2]})
 
 
-def byte_scores(words: DataFrame, kinds: int) -> DataFrame:
-    """Log10 probability of a byte after its context, for every string of bytes
-    that occurs in a word.  words: term, by_kind (training occurrences for each
-    kind; words without any are scored but not learned from).  Returns string,
-    n, score."""
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.asarray(batch.column("by_kind").flatten()).reshape(-1, kinds)
-            for kind in range(kinds):
-                string, word = byte_strings(batch.column("term"), kind)
-                string, place = np.unique(string, return_inverse=True)
-                n = np.bincount(place, counts[word, kind], len(string)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(string), pa.array(n)], names=["string", "n"])
-
-    counts = store(
-        words.select("term", "by_kind").mapInArrow(strings, "string long, n long").groupBy("string").agg(F.sum("n").alias("n")),
-        "byte-strings",
-    )
+def byte_scores(counts: DataFrame) -> DataFrame:
+    """Log10 probability of the last byte of each string after those before it.
+    counts: a stored table string, n (see `count_strings`).  Returns string, n,
+    score."""
     latest = F.shiftright("string", 8 * DEPTH)
     sums = (
         counts.groupBy(latest.alias("latest"))
@@ -163,30 +169,30 @@ def byte_scores(words: DataFrame, kinds: int) -> DataFrame:
     return counts.groupBy(latest.alias("latest")).applyInArrow(score, "string long, n long, score double")
 
 
-def score_words(words: DataFrame, scores: DataFrame, kinds: int = 1, depth: int = DEPTH) -> DataFrame:
-    """Add to a stored table of words `scores`, the log10 probability of each
-    word's bytes in a document of each kind, from a stored table string, score.
-    Byte strings go to the tasks in blocks of bounded size, and each block adds
-    its share."""
-    blocks = -(-scores.count() // STRINGS_PER_BLOCK)
-    words = words.withColumn("scores", F.array_repeat(F.lit(0.0), kinds))
+def score_texts(docs: DataFrame, scores: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Sum over the bytes of each running text of their scores.  scores: a stored
+    table string, score that has every string of the texts.  It goes to the tasks
+    in blocks of bounded size, one after the other, and each block's sums are
+    stored before the next.  Returns doc_id, score, n_bytes."""
+    blocks = max(1, -(-scores.count() // STRINGS_PER_BLOCK))
+    sums = []
     for block in range(blocks):
         part = scores.filter(F.pmod(F.xxhash64("string"), F.lit(blocks)) == block).select("string", "score").toArrow().sort_by("string")
         known, value = part.column("string").to_numpy(), part.column("score").to_numpy()
 
         def add(batches: Iterator[pa.RecordBatch], known=known, value=value) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                place = batch.schema.get_field_index("scores")
-                total = np.asarray(batch.column(place).flatten()).reshape(-1, kinds).copy()
-                for kind in range(kinds):
-                    string, word = byte_strings(batch.column("term"), kind, depth)
-                    at = np.minimum(np.searchsorted(known, string), len(known) - 1)
-                    total[:, kind] += np.bincount(word, np.where(known[at] == string, value[at], 0.0), batch.num_rows)
-                added = pa.ListArray.from_arrays(np.arange(0, total.size + 1, kinds, dtype=np.int32), total.ravel())
-                yield batch.set_column(place, "scores", added)
+            for batch in (x for whole in batches for x in slices(whole)):
+                string, text = byte_strings(batch.column("text"), depth)
+                string, place = np.unique(string, return_inverse=True)
+                at = np.minimum(np.searchsorted(known, string), len(known) - 1)
+                score = np.where(known[at] == string, value[at], 0.0)[place]
+                total, size = np.bincount(text, score, batch.num_rows), np.bincount(text, minlength=batch.num_rows)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total), pa.array(size)], names=["doc_id", "score", "n_bytes"])
 
-        words = words.mapInArrow(add, words.schema)
-    return words
+        sums.append(store(docs.select("doc_id", "text").mapInArrow(add, "doc_id long, score double, n_bytes long"), "text-scores"))
+    if blocks == 1:
+        return sums[0]
+    return reduce(DataFrame.unionAll, sums).groupBy("doc_id").agg(F.sum("score").alias("score"), F.max("n_bytes").alias("n_bytes"))
 
 
 def score_documents(docs: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
@@ -196,38 +202,34 @@ def score_documents(docs: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     A text is its words between ASCII white space, A-Z lower-cased, and an end,
     which counts as a token.  Null, empty and blank texts have the end only.
 
-    docs: doc_id, text, and kind: one of `kinds` (such as languages) for the
-    documents to learn from, null for the others.  The kind is not used in
-    scoring: a text's probability is the mean of those that it has as a document
-    of each kind.  Returns one row per document: doc_id, n_tokens, n_known
-    (tokens that the training text has), train_tokens, base_score (add-one
-    frequencies), score (context trees).  Without training documents every byte
-    is equally likely."""
+    docs: doc_id (unique), text, and kind: one of `kinds` for the documents to
+    learn from, anything else or null for the others.  Returns one row per
+    document: doc_id, n_tokens, n_known (tokens that the training text has),
+    train_tokens, base_score (add-one frequencies), score (context trees).
+    Without training documents every byte is equally likely."""
     words = store(
         count_terms(docs, document_words, kinds).withColumn("n_train", F.aggregate("by_kind", F.lit(0).cast("long"), lambda a, b: a + b)),
         "words",
     )
     total, distinct = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count_if(F.col("n_train") > 0)).first()
-    columns = [f"score_{i}" for i in range(len(kinds))]
     values = store(
-        score_words(words, store(byte_scores(words, len(kinds)), "byte-scores"), len(kinds)).select(
+        words.select(
             "term",
             "n",
             F.log10((F.col("n_train") + 1) / F.lit(float(total + distinct + 1))).alias("base_score"),
             (F.col("n_train") > 0).cast("double").alias("n_known"),
-            *(F.col("scores")[i].alias(c) for i, c in enumerate(columns)),
         ),
         "word-scores",
     )
-    best = F.greatest(*columns) if len(columns) > 1 else F.col(columns[0])
-    mean = sum((F.pow(F.lit(10.0), F.col(c) - best) for c in columns), F.lit(0.0)) / len(columns)
-    return sum_terms(docs, document_words, values, ["n_known", "base_score", *columns]).select(
+    counts = count_strings(docs.withColumn("learned", F.col("kind").isin(*kinds)))
+    scores = score_texts(docs, store(byte_scores(counts), "byte-scores"))
+    return sum_terms(docs, document_words, values, ["n_known", "base_score"]).join(scores, "doc_id").select(
         "doc_id",
         F.col("n_terms").alias("n_tokens"),
         F.col("n_known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         "base_score",
-        (best + F.log10(mean)).alias("score"),
+        "score",
     )
 
 
@@ -235,9 +237,5 @@ def held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's scores under models of six sevenths of the documents,
     chosen by a checksum of the id; `held_out` marks the others."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    docs = documents(spark, folder).withColumn("kind", F.when(~held_out, F.coalesce("lang", F.lit(OTHER))))
-    common = docs.filter(F.col("kind") != OTHER).groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(MOST_KINDS - 1)
-    kinds = [row.kind for row in common.collect()]
-    docs = docs.withColumn("kind", F.when(F.col("kind").isin(kinds), F.col("kind")).when(F.col("kind").isNotNull(), F.lit(OTHER)))
-    scores = score_documents(docs, (*kinds, OTHER))
+    scores = score_documents(documents(spark, folder).withColumn("kind", F.when(~held_out, TRAINING)), (TRAINING,))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,12 +1,15 @@
 """Quality of documents by their perplexity under a model of trusted text.
 
 The model is an interpolated modified Kneser-Ney n-gram model over the bytes of
-words.  Its counts are tables, joined order by order.  Documents whose text is
-more surprising than nearly all trusted text of their language are set apart.
+running text.  Its counts are tables, joined order by order.  Documents whose text
+is more surprising than nearly all trusted text of their language are set apart.
+So are those that repeat themselves more: what comes again and again surprises no
+model of short contexts.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavescope.llm.context_trees import byte_strings, document_words, score_words
-from wavescope.llm.tables import documents, store
-from wavescope.llm.term_sums import count_terms, sum_terms
+from wavescope.llm.context_trees import count_strings, score_texts
+from wavescope.llm.tables import documents, join_measured, store
+from wavescope.llm.words import shingles, slices, words
 
-CONTEXT_BYTES = 3
+CONTEXT_BYTES = 5
+REPEATED_WORDS = 3
 # Share of a language's trusted documents that pass the threshold.
 QUANTILE = 0.99
-TRUSTED = "trusted"
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -63,45 +66,60 @@ def kneser_ney(strings: DataFrame, depth: int = CONTEXT_BYTES) -> DataFrame:
 
 
 def perplexities(docs: DataFrame) -> DataFrame:
-    """Perplexity for each byte of each whole text, under a model of the trusted
-    ones.  docs: doc_id, text, and kind, which is TRUSTED or null.  Null and
-    empty texts have that of a document's end.  Returns doc_id, perplexity."""
-    words = store(count_terms(docs, document_words, (TRUSTED,)), "words")
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            string, word = byte_strings(batch.column("term"), 0, CONTEXT_BYTES)
-            string, place = np.unique(string, return_inverse=True)
-            n = np.bincount(place, np.asarray(batch.column("by_kind").flatten())[word], len(string)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(string), pa.array(n)], names=["string", "n"])
-
-    counted = words.select("term", "by_kind").mapInArrow(strings, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
-    scores = store(kneser_ney(store(counted, "byte-strings")), "byte-scores")
-    values = score_words(words.select("term", "n"), scores, depth=CONTEXT_BYTES).select(
-        "term", "n", F.col("scores")[0].alias("score"), (F.octet_length("term") + 1).cast("double").alias("size")
-    )
-    sums = sum_terms(docs, document_words, store(values, "word-scores"), ["score", "size"])
-    return sums.select("doc_id", F.pow(F.lit(10.0), -F.col("score") / F.col("size")).alias("perplexity"))
+    """Perplexity for each byte of each whole text, under a model of those to
+    learn from.  docs: doc_id (unique), text, learned (boolean).  Null and empty
+    texts have that of a document's end.  Returns doc_id, perplexity."""
+    scores = store(kneser_ney(count_strings(docs, CONTEXT_BYTES)), "byte-scores")
+    return score_texts(docs, scores, CONTEXT_BYTES).select("doc_id", F.pow(F.lit(10.0), -F.col("score") / F.col("n_bytes")).alias("perplexity"))
+
+
+def repetition(docs: DataFrame) -> DataFrame:
+    """Share of each text's runs of REPEATED_WORDS words that it has had before.
+    Returns doc_id, repeated."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            found = words(batch.column("text"))
+            runs = [shingles(found.hashes[a:b], REPEATED_WORDS) for a, b in itertools.pairwise(found.first.tolist())]
+            share = [1 - len(np.unique(x)) / len(x) if len(x) else 0.0 for x in runs]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(share, pa.float64())], names=["doc_id", "repeated"])
+
+    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, repeated double")
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Tell documents that read like trusted text from others.
 
-    docs: doc_id (unique), text, lang; trusted: doc_id of documents to learn
-    from; other columns are ignored.  A document is kept if its perplexity is at
-    most the given quantile of its language's trusted documents; a language
-    without any takes the quantile of all.  With no trusted document at all,
-    everything is kept.  Returns one row per document: doc_id, lang, perplexity,
-    threshold, kept."""
-    marked = docs.select("doc_id", "text", "lang").join(trusted.select("doc_id").distinct().withColumn("kind", F.lit(TRUSTED)), "doc_id", "left")
-    found = store(marked.select("doc_id", "lang", "kind").join(perplexities(marked), "doc_id"), "perplexities")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
-    known = found.filter(F.col("kind").isNotNull())
-    overall = known.agg(limit).first()[0]
-    by_language = known.filter("lang is not null").groupBy("lang").agg(limit.alias("own"))
-    threshold = F.coalesce("own", F.lit(overall).cast("double"))
+    docs: doc_id (unique), text, lang; trusted: doc_id of trusted documents;
+    other columns are ignored.  A document is kept if neither its perplexity nor
+    its repetition is above the given quantile of its language's trusted
+    documents; a language without any takes the quantile of all.  The model
+    learns from three quarters of the trusted documents, and the perplexities of
+    the others, which it has not seen, give the threshold.  With no trusted
+    document at all, everything is kept.  Returns one row per document: doc_id,
+    lang, perplexity, threshold, repeated, most_repeated (its threshold), kept."""
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    marks = trusted.select("doc_id").distinct().withColumn("learned", ~unseen)
+    marked = join_measured(docs.select("doc_id", "text", "lang"), store(marks, "trusted"), "doc_id", "left")
+    measured = marked.select("doc_id", "lang", "learned").join(perplexities(marked), "doc_id").join(repetition(docs), "doc_id")
+    found = store(measured, "perplexities")
+    limits = [
+        F.percentile_approx(F.when(~F.col("learned"), F.col("perplexity")), quantile, 10_000).alias("own"),
+        F.percentile_approx("repeated", quantile, 10_000).alias("own_repeated"),
+    ]
+    known = found.filter(F.col("learned").isNotNull())
+    overall = known.agg(*limits).first()
+    by_language = known.filter("lang is not null").groupBy("lang").agg(*limits)
+    threshold = F.coalesce("own", F.lit(overall.own).cast("double"))
+    most_repeated = F.coalesce("own_repeated", F.lit(overall.own_repeated).cast("double"))
     return found.join(F.broadcast(by_language) if by_language.count() < 10_000 else by_language, "lang", "left").select(
-        "doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("kept")
+        "doc_id",
+        "lang",
+        "perplexity",
+        threshold.alias("threshold"),
+        "repeated",
+        most_repeated.alias("most_repeated"),
+        (F.coalesce(F.col("perplexity") <= threshold, F.lit(True)) & F.coalesce(F.col("repeated") <= most_repeated, F.lit(True))).alias("kept"),
     )
 
 
