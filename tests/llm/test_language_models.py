@@ -88,6 +88,13 @@ def test_scores_prefer_text_like_the_training_text(texts):
     assert (got[56].n_tokens, got[56].n_known, got[56].train_tokens) == (1, 1, 50 * 26)
 
 
+def test_scores_depend_on_the_order_of_words(texts):
+    rows = ["one two three four"] * 20 + ["one two three four", "four two one three"]
+    docs = texts(rows).withColumn("kind", F.when(F.col("doc_id") < 20, "aa"))
+    *_, same, other = score_documents(docs, ("aa",)).orderBy("doc_id").collect()
+    assert same.base_score == pytest.approx(other.base_score) and same.score > other.score + 1
+
+
 def test_quality_sees_order_and_repetition(texts):
     # made-up junk: ordinary words in another order, and one of them again and again
     rows = ["one two three four five six"] * 40 + ["six four two one five three", "two " * 50]
