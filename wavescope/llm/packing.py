@@ -15,25 +15,26 @@ from __future__ import annotations
 
 import functools
 import heapq
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wavescope.llm.bpe import byte_characters
+from wavescope.llm.bpe import PLAIN, byte_characters
 from wavescope.llm.tables import documents
-from wavescope.llm.token_counts import byte_model, pieces
+from wavescope.llm.token_counts import PIECE, byte_model
 from wavescope.llm.words import slices
 
 WINDOW = 1024
 END_OF_DOCUMENT = 0
-GROUP_WINDOWS = 256
-KEPT_PIECES = 200_000
+GROUP_WINDOWS = 128
 RUN_CHARACTERS = 1 << 18
 # Byte-level BPE always starts a new piece at a space between letters.
 BETWEEN_WORDS = regex.compile(r"(?<=\p{L}) (?=\p{L})")
@@ -41,27 +42,31 @@ BETWEEN_WORDS = regex.compile(r"(?<=\p{L}) (?=\p{L})")
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class _PieceIds(dict):
-    """The ids of each piece of text, as bytes, worked out when first asked for."""
+class TokenIds:
+    """Ids of texts under a byte-level BPE model, as the tokenizers library gives
+    them.  Where the characters are plain and ids follow the order of merges, the
+    tiktoken library finds the same ids in a fraction of the time."""
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
-        self.special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
-        self.characters = byte_characters()
+        model = json.loads(definition)["model"]
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        made = [model["vocab"][a + b] for a, b in pairs]
+        special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        byte = {c: b for b, c in byte_characters().items()}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
+        self.ordered = made == sorted(made)
+        self.quick = tiktoken.Encoding("packing", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens=special)
 
-    def __missing__(self, piece: str) -> bytes:
-        if piece in self.special:
-            ids = [self.special[piece]]
-        else:
-            symbols = "".join(map(self.characters.__getitem__, piece.encode()))
-            ids = [t.id for t in self.library.model.tokenize(symbols)]
-        self[piece] = found = np.array(ids, "<u4").tobytes()
-        return found
+    def __call__(self, text: str) -> np.ndarray:
+        if self.ordered and PLAIN.fullmatch(text):
+            return self.quick.encode_to_numpy(text, allowed_special="all")
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @functools.lru_cache(maxsize=1)
-def _piece_ids(definition: str) -> _PieceIds:
-    return _PieceIds(definition)
+def token_ids(definition: str) -> TokenIds:
+    return TokenIds(definition)
 
 
 def runs(text: str, size: int = RUN_CHARACTERS) -> Iterator[str]:
@@ -181,20 +186,17 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW, end:
     length; ids (unsigned 32-bit little-endian integers, joined); doc_tokens, all
     of the document; sequence_id (unique, with gaps); offset, the tokens before
     it in its sequence.  An empty table gives an empty result."""
-    split = pieces(definition)
-    closing = np.array([end], "<u4").tobytes()
+    closing = np.array([end], np.uint32)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _piece_ids(definition)
+        ids_of = token_ids(definition)
         packer = _Packer(TaskContext.get().partitionId() << 40, window)
         for batch in batches:
             for part in slices(batch):
                 out = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
-                    found = [b"".join(map(known.__getitem__, split(run))) for run in runs(text.as_py() or "")]
-                    out += packer.add(doc_id, b"".join([*found, closing]))
-                    if len(known) > KEPT_PIECES:
-                        known.clear()
+                    ids = np.concatenate([*map(ids_of, runs(text.as_py() or "")), closing])
+                    out += packer.add(doc_id, ids.astype("<u4").tobytes())
                 if out:
                     yield _rows(out)
         if packer.rests:
