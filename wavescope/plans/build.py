@@ -3,13 +3,19 @@
 Tables are written in dependency order and every downstream table is built
 from the stored upstream tables, so each stage reads Parquet instead of
 replaying the lineage back to the raw scan, and a restarted build can pick up
-from whatever was committed.  A table counts as present only when Spark's
-commit marker is in its folder.
+from whatever was committed.
+
+Each table is stored with a fingerprint of what it was made from: the rows of
+the inputs it depends on, and the survey's parameters.  A restart keeps a table
+only if that is still the same, so one left by a build of other data is rebuilt
+with everything that needs it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+import hashlib
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +31,7 @@ from wavescope.operators.prepare import (
     build_spine,
     build_theme_map,
 )
-from wavescope.sources.tables import table_complete, write_table, write_typed
+from wavescope.sources.tables import fingerprint_of, read_table, table_complete, table_fingerprint, write_table, write_typed
 from wavescope.spec import DEFAULT_SPEC, SurveySpec
 
 CORRELATIONS_DDL = "question_a string, question_b string, pearson_r double, p_value double"
@@ -73,6 +79,16 @@ TABLE_NAMES: tuple[str, ...] = tuple(step.name for step in STEPS)
 DESCRIPTIONS: dict[str, str] = {step.name: step.description for step in STEPS}
 
 
+def _fingerprints(inputs: Mapping[str, DataFrame], versions: Mapping[str, str], spec: SurveySpec) -> dict[str, str]:
+    """What each table would be made from: a digest of its step, the survey's
+    parameters and the fingerprints of the tables it needs."""
+    known = {name: versions.get(name) or fingerprint_of(df) for name, df in inputs.items()}
+    for step in STEPS:
+        made_from = repr((step.name, step.schema, spec, [known[n] for n in step.needs]))
+        known[step.name] = hashlib.sha256(made_from.encode()).hexdigest()
+    return known
+
+
 def build_tables(
     spark: SparkSession,
     results: DataFrame,
@@ -80,39 +96,47 @@ def build_tables(
     out_dir: str,
     mode: str = "overwrite",
     spec: SurveySpec = DEFAULT_SPEC,
+    only: Sequence[str] | None = None,
+    versions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Build the ten tables under `out_dir`.
 
-    mode 'overwrite' rebuilds every table; 'ignore' keeps each table that is
-    already complete and builds the rest (a folder without the commit marker,
-    left by a stopped run, is rebuilt).  Returns (table_name, n_rows,
-    built_now), with counts read from the stored tables."""
+    mode 'overwrite' rebuilds every table; 'ignore' keeps each finished table
+    that was made from the same input and builds the rest.
+
+    only: names of the tables to build, with the tables they need either among
+    them or finished; None for all.  versions: a version name for
+    "survey_results" or "question_taxonomy" that changes whenever the input does,
+    such as the id of a snapshot.  Without one, the input's rows are fingerprinted,
+    which reads it once more.
+
+    Returns (table_name, n_rows, built_now) for the tables of `only`, with counts
+    read from the stored tables."""
     if mode not in ("overwrite", "ignore"):
         raise ValueError(f"mode must be 'overwrite' or 'ignore', not {mode!r}")
     tables: dict[str, DataFrame] = {"survey_results": results, "question_taxonomy": taxonomy}
+    made_from = _fingerprints(tables, versions or {}, spec)
+    steps = [step for step in STEPS if only is None or step.name in only]
     built: dict[str, bool] = {}
-    for step in STEPS:
+    for step in steps:
         path = f"{out_dir.rstrip('/')}/{step.name}"
-        if mode == "ignore" and table_complete(spark, path):
-            built[step.name] = False
-        else:
+        built[step.name] = mode == "overwrite" or table_fingerprint(spark, path) != made_from[step.name]
+        if built[step.name]:
+            for name in set(step.needs) - set(tables):
+                tables[name] = read_table(spark, f"{out_dir.rstrip('/')}/{name}")
             df = step.make(tables, spec)
             if step.schema:
-                write_typed(df, path, step.schema)
+                write_typed(df, path, step.schema, fingerprint=made_from[step.name])
             else:
-                write_table(df, path)
-            built[step.name] = True
-        tables[step.name] = spark.read.parquet(path)
+                write_table(df, path, fingerprint=made_from[step.name])
+        tables[step.name] = read_table(spark, path)
     counts = [
-        tables[name].agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows", F.lit(built[name]).alias("built_now")
+        tables[step.name].agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(step.name).alias("table_name"), "n_rows", F.lit(built[step.name]).alias("built_now")
         )
-        for name in TABLE_NAMES
+        for step in steps
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def build_survey_tables(
@@ -126,9 +150,10 @@ def build_survey_tables(
 def resume_build(
     spark: SparkSession, results: DataFrame, taxonomy: DataFrame, out_dir: str, spec: SurveySpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Restart a stopped build: build only the missing or partial tables, in
-    dependency order, from the inputs and the finished upstream tables; keep
-    complete ones untouched.  Returns (table_name, n_rows, built_now)."""
+    """Restart a stopped build: build the tables that are missing, half-written or
+    made from other input, in dependency order, from the inputs and the finished
+    upstream tables; keep the others untouched.  Afterwards the tables equal those
+    of one whole build.  Returns (table_name, n_rows, built_now)."""
     return build_tables(spark, results, taxonomy, out_dir, "ignore", spec)
 
 
@@ -139,11 +164,8 @@ def table_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     for name in TABLE_NAMES:
         path = f"{out_dir.rstrip('/')}/{name}"
         if table_complete(spark, path):
-            part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
+            part = read_table(spark, path).agg(F.count(F.lit(1)).alias("n_rows"))
         else:
             part = spark.range(1).select(F.lit(None).cast("long").alias("n_rows"))
         parts.append(part.select(F.lit(name).alias("table_name"), "n_rows", F.lit(DESCRIPTIONS[name]).alias("description")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)

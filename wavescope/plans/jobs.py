@@ -92,15 +92,14 @@ def _first_theme(spark, sf_dir):
 # ------------------------------------------------------------ build tables
 
 def build_survey_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = tables.new_work_dir(spark, "build")
     return build.build_survey_tables(
-        spark, survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), out, "overwrite", SPEC
+        spark, survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), tables.tables_dir(spark, sf_dir), "overwrite", SPEC
     )
 
 
 def table_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = tables.new_work_dir(spark, "summary")
-    build.build_survey_tables(spark, survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), out)
+    out = tables.tables_dir(spark, sf_dir)
+    build.resume_build(spark, survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), out, SPEC)
     return build.table_summary(spark, out)
 
 

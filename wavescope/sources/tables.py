@@ -1,58 +1,124 @@
-"""Stored tables: Parquet folders written through Spark's commit protocol.
+"""Stored tables that a failed rewrite leaves as they were.
 
-A table is complete when its folder holds the `_SUCCESS` marker that Spark's
-output committer writes after every task has committed.  A job stopped
-half-way (or an executor lost mid-write) leaves no marker, so a partial folder
-is never mistaken for a finished table.
+A table is a folder with two slots, `a` and `b`, for Parquet files, and a
+pointer file that names the slot in force.  A rewrite fills the other slot
+through Spark's commit protocol and only then replaces the pointer, in one
+rename.  So a job that stops half-way, or an executor lost mid-write, changes
+nothing for readers, a table can be rewritten from its own rows, and rewriting
+it again and again keeps two copies on disk at most.  One writer at a time.
+
+The pointer also keeps a fingerprint of what the table was made from, by which a
+later build tells whether it still holds.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SUCCESS_MARKER = "_SUCCESS"
+POINTER = "_current"
+SLOTS = ("a", "b")
+
+
+class NoTableError(FileNotFoundError):
+    """There is no finished table at a path."""
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _pointer(spark: SparkSession, path: str) -> dict | None:
+    """Slot and fingerprint of the table at `path`; None without one."""
+    fs, p = _hadoop_path(spark, f"{path.rstrip('/')}/{POINTER}")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return json.loads(stream.readUTF())
+    finally:
+        stream.close()
+
+
+def _point(spark: SparkSession, path: str, content: dict) -> None:
+    """Replace the pointer in one step: readers see the old one or the new."""
+    fs, new = _hadoop_path(spark, f"{path.rstrip('/')}/{POINTER}.{uuid.uuid4().hex}")
+    stream = fs.create(new)
+    try:
+        stream.writeUTF(json.dumps(content))
+    finally:
+        stream.close()
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(getattr(files, "Options$Rename"), 1)
+    options[0] = getattr(files, "Options$Rename").OVERWRITE
+    context = files.FileContext.getFileContext(new.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(new), fs.makeQualified(files.Path(f"{path.rstrip('/')}/{POINTER}")), options)
+
+
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """True when there is a finished table at `path`."""
+    return _pointer(spark, path) is not None
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> str | None:
+    """The fingerprint that the table at `path` was stored with, if any."""
+    return (_pointer(spark, path) or {}).get("fingerprint")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table without changing it."""
-    return spark.read.parquet(path)
+    pointer = _pointer(spark, path)
+    if pointer is None:
+        raise NoTableError(f"no finished table at {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{pointer['slot']}")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
+def write_table(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = (), fingerprint: str | None = None
+) -> None:
     """Replace the table at `path` with `df` (mode 'overwrite') or keep an
-    existing one ('ignore').  Rerunning gives the same table, one copy."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_typed(df: DataFrame, path: str, schema: T.StructType | str, mode: str = "overwrite") -> None:
+    existing one ('ignore').  Until all of `df` is stored, readers get the old
+    table; rerunning gives the same table, one copy."""
+    spark = df.sparkSession
+    current = _pointer(spark, path)
+    if mode == "ignore" and current:
+        return
+    if mode not in ("overwrite", "ignore"):
+        raise ValueError(f"mode must be 'overwrite' or 'ignore', not {mode!r}")
+    slot = SLOTS[1] if current and current["slot"] == SLOTS[0] else SLOTS[0]
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{slot}", partitionBy=list(partition_by) or None)
+    _point(spark, path, {"slot": slot, "fingerprint": fingerprint})
+
+
+def write_typed(
+    df: DataFrame, path: str, schema: T.StructType | str, mode: str = "overwrite", fingerprint: str | None = None
+) -> None:
     """Write `df` with exactly the declared columns and types.  An empty
     result still leaves a table, empty, with that schema."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    write_table(df.to(schema), path, mode)
+    write_table(df.to(schema), path, mode, fingerprint=fingerprint)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def fingerprint_of(df: DataFrame) -> str:
+    """A fingerprint of a table's columns, types and rows: the same for the same
+    rows in any order and in any files, repeats counted.
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def table_complete(spark: SparkSession, path: str) -> bool:
-    """True when the table at `path` was fully committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    One pass over the table; each task sends two sums.  Which values are null is
+    hashed too, because Spark's hash of several columns skips nulls."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    nulls = [c.isNull() for c in columns]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *nulls, *columns).cast("decimal(20,0)")).alias(f"s{seed}") for seed in (1, 2)]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *sums).first()
+    return hashlib.sha256(repr((df.schema.simpleString(), *map(str, row))).encode()).hexdigest()
 
 
 def work_root(spark: SparkSession) -> str:
@@ -69,6 +135,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/wavescope/{name}-{uuid.uuid4().hex}"
 
 
+def tables_dir(spark: SparkSession, source: str) -> str:
+    """The folder of the tables built from the folder `source`, the same in
+    every run; tables of different sources lie apart."""
+    return f"{work_root(spark)}/wavescope/tables/{hashlib.md5(source.encode()).hexdigest()}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint folder at spark.checkpoint.dir when the
     setting exists but the context has none yet."""
@@ -78,9 +150,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def replace_named_table(df: DataFrame, name: str, source: str, **layout) -> DataFrame:
     """Write `df` as the table `name` built from the folder `source`, in place of
-    an earlier one, and return the stored table.  Tables of different sources lie
-    apart."""
-    spark = df.sparkSession
-    path = f"{work_root(spark)}/wavescope/tables/{hashlib.md5(source.encode()).hexdigest()}/{name}"
+    an earlier one, and return the stored table."""
+    path = f"{tables_dir(df.sparkSession, source)}/{name}"
     write_table(df, path, **layout)
-    return read_table(spark, path)
+    return read_table(df.sparkSession, path)
