@@ -85,6 +85,16 @@ def theme_overview(theme_scores: DataFrame, indicator_map: DataFrame) -> DataFra
     )
 
 
+def scoped_theme_overview(theme_scores: DataFrame, indicator_map: DataFrame, by: Sequence[str]) -> DataFrame:
+    """theme_overview within each scope, unordered, with the theme's id."""
+    return (
+        _scores_with_theme(theme_scores, indicator_map)
+        .groupBy(*by, "SURVEYR", "_im_theme_id", "_im_theme")
+        .agg(F.avg("mean_score").alias("avg_score"))
+        .select(*by, "SURVEYR", F.col("_im_theme_id").alias("INDICATORID"), F.col("_im_theme").alias("theme"), "avg_score")
+    )
+
+
 def subtheme_trend(
     theme_scores: DataFrame,
     indicator_map: DataFrame,

@@ -180,16 +180,3 @@ def attach_taxonomy(rows: DataFrame, theme_map: DataFrame) -> DataFrame:
 def build_analysis(spine: DataFrame, theme_map: DataFrame) -> DataFrame:
     """The spine joined to the taxonomy: the primary analytical table."""
     return attach_taxonomy(spine, theme_map)
-
-
-def scoped_analysis(
-    rows: DataFrame,
-    raw: DataFrame,
-    theme_map: DataFrame,
-    by: Sequence[str] = (),
-    spec: SurveySpec = DEFAULT_SPEC,
-) -> DataFrame:
-    """Analysis rows for any population kind: cleaned, flagged with stability
-    decided within each scope, and labelled.  With `by` empty and population
-    rows this is exactly build_analysis."""
-    return attach_taxonomy(flagged_rows(rows, raw, by, spec), theme_map)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavescope.functions.keys import keyed_join
@@ -21,15 +21,6 @@ def spine_coverage(spine: DataFrame) -> DataFrame:
     )
 
 
-def scope_coverage(flagged: DataFrame, by: Sequence[str]) -> DataFrame:
-    """spine_coverage per scope, over rows flagged within their scope."""
-    return flagged.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.when(F.col("is_scored"), F.col("QUESTION"))).alias("n_scored"),
-        F.count_distinct(F.when(F.col("is_stable"), F.col("QUESTION"))).alias("n_stable"),
-    )
-
-
 def duplicate_key_report(raw: DataFrame, key: Sequence[str] = RESULT_KEY) -> DataFrame:
     """Result keys (NULLs equal to NULLs) held by more than one row: how many
     rows, and how many distinct full rows among them (1 = exact repeats only).
@@ -59,6 +50,22 @@ def unmapped_questions(spine: DataFrame, theme_map: DataFrame) -> DataFrame:
     )
 
 
+def question_wordings(raw: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Questions that carry two or more English titles, in any population: each
+    title with the waves that use it, and whether the question is among the
+    `eligible` rows of the trend.  Texts are compared exactly.
+
+    Rows come down to one per question, title and wave on each map task; what is
+    left is bounded by the survey's questions."""
+    asked = raw.filter(F.col("QUESTION").isNotNull() & F.col("TITLE_E").isNotNull())
+    titles = asked.groupBy("QUESTION", "TITLE_E").agg(F.array_sort(F.collect_set("SURVEYR")).alias("waves"))
+    trend = F.broadcast(eligible.select("QUESTION").distinct().withColumn("in_trend", F.lit(True)))
+    counted = titles.withColumn("_titles", F.count(F.lit(1)).over(Window.partitionBy("QUESTION")))
+    return counted.filter(F.col("_titles") > 1).join(trend, "QUESTION", "left").select(
+        "QUESTION", "TITLE_E", "waves", F.coalesce("in_trend", F.lit(False)).alias("in_trend")
+    )
+
+
 def describe_columns(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Column names and Spark type names of a table, in stored order."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]

@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 
 from wavescope.operators import chisquare, correlation, explore, longitudinal, prepare, quality
 from wavescope.operators.clusters import question_clusters as find_clusters
-from wavescope.plans import build, merge, scopes
+from wavescope.operators.drivers import theme_drivers
+from wavescope.operators.multiple_tests import false_discovery_rate
+from wavescope.plans import build, merge, refresh, scopes
 from wavescope.sources import deliveries, tables
-from wavescope.spec import DEFAULT_SPEC, RESULT_COLUMNS
+from wavescope.spec import DEFAULT_SPEC, DEMOGRAPHIC_GROUP, ORG_UNIT, RESULT_COLUMNS
 from wavescope.streaming import ingest
 
 SPEC = DEFAULT_SPEC
@@ -91,16 +93,19 @@ def _first_theme(spark, sf_dir):
 
 # ------------------------------------------------------------ build tables
 
+def _build(spark: SparkSession, sf_dir: str, mode: str) -> DataFrame:
+    versions = {name: tables.files_version(spark, f"{sf_dir}/{name}.parquet") for name in ("survey_results", "question_taxonomy")}
+    results, taxonomy = survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir)
+    return build.build_tables(spark, results, taxonomy, tables.tables_dir(spark, sf_dir), mode, SPEC, versions=versions)
+
+
 def build_survey_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return build.build_survey_tables(
-        spark, survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), tables.tables_dir(spark, sf_dir), "overwrite", SPEC
-    )
+    return _build(spark, sf_dir, "overwrite").select("table_name", "n_rows")
 
 
 def table_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = tables.tables_dir(spark, sf_dir)
-    build.resume_build(spark, survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), out, SPEC)
-    return build.table_summary(spark, out)
+    _build(spark, sf_dir, "ignore")
+    return build.table_summary(spark, tables.tables_dir(spark, sf_dir))
 
 
 def build_raw_results(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -364,18 +369,56 @@ def quarantine_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.replace_named_table(deliveries.quarantine_lines(result_files(spark, sf_dir)), "quarantine", sf_dir)
 
 
+def _store_delivered(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantine the rejected lines and store the latest delivered row of each
+    result; every line is parsed once."""
+    classified = deliveries.classify_lines(deliveries.distinct_lines(result_files(spark, sf_dir))).persist()
+    try:
+        tables.replace_named_table(deliveries.rejected_rows(classified), "quarantine", sf_dir)
+        return tables.replace_named_table(merge.latest_per_key(deliveries.typed_rows(classified)), "delivered", sf_dir)
+    finally:
+        classified.unpersist()
+
+
+def _merge_delivered(spark: SparkSession, sf_dir: str, delivered: DataFrame) -> DataFrame:
+    """The results table, laid out by wave, with the delivered rows merged in.
+    If it is there and made from these results and files, only the delivered waves
+    are written again."""
+    path = f"{tables.tables_dir(spark, sf_dir)}/merged_results"
+    version = "/".join(tables.files_version(spark, f"{sf_dir}/{name}.parquet") for name in ("survey_results", "result_files"))
+    if tables.table_fingerprint(spark, path) == version:
+        merge.upsert_waves(spark, path, delivered, version)
+    else:
+        merged = merge.replace_keys(survey_results(spark, sf_dir), delivered)
+        tables.write_table(merged, path, partition_by=("SURVEYR",), fingerprint=version)
+    return tables.read_table(spark, path).select(*merge.RESULT_NAMES)
+
+
 def upsert_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The latest delivered rows are stored first, so that each line is parsed once."""
-    out = tables.new_work_dir(spark, "upsert")
-    tables.write_table(merge.latest_per_key(deliveries.ingest_results(result_files(spark, sf_dir))), f"{out}/delivered")
-    merged = merge.replace_keys(survey_results(spark, sf_dir), tables.read_table(spark, f"{out}/delivered"))
-    tables.write_table(merged, f"{out}/survey_results")
-    return tables.read_table(spark, f"{out}/survey_results")
+    return _merge_delivered(spark, sf_dir, _store_delivered(spark, sf_dir))
+
+
+def refresh_unit_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the delivered files, score the units again that they touch, store
+    all units' scores, and return the scores that moved."""
+    results, taxonomy = survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir)
+    published = tables.replace_named_table(org_theme_scores(spark, sf_dir), "unit_scores_before", sf_dir)
+    delivered = _store_delivered(spark, sf_dir)
+    merged = _merge_delivered(spark, sf_dir, delivered)
+    same_waves = explore.list_waves(results).collect() == explore.list_waves(merged).collect()
+    scores = refresh.refreshed_scores(published, merged, delivered, taxonomy, same_waves, SPEC)
+    refreshed = tables.replace_named_table(scores, "unit_scores", sf_dir)
+    return refresh.moved_scores(published, refreshed)
+
+
+def results_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    history = merge.results_history(deliveries.ingest_results(result_files(spark, sf_dir)))
+    return tables.replace_named_table(history, "results_history", sf_dir)
 
 
 def stream_ingest_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = tables.new_work_dir(spark, "stream")
-    return ingest.run_ingest(spark, sf_dir, out, "result_files.parquet")
+    """Each run takes up the stream where the last one stopped."""
+    return ingest.run_ingest(spark, sf_dir, f"{tables.tables_dir(spark, sf_dir)}/stream", "result_files.parquet")
 
 
 # ------------------------------------------------------------------ scopes
@@ -418,3 +461,26 @@ def org_largest_declines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def group_largest_declines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scopes.group_largest_declines(survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), SPEC)
+
+
+def org_question_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return scopes.org_question_correlations(survey_results(spark, sf_dir), question_taxonomy(spark, sf_dir), SPEC)
+
+
+def org_significant_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chi-square tests of all units and questions, judged together."""
+    tables.ensure_checkpoint_dir(spark)
+    tests = org_chi_square_results(spark, sf_dir).select(*ORG_UNIT, "QUESTION", "chi2", "p_value")
+    return false_discovery_rate(tests, SPEC.alpha).select(*ORG_UNIT, "QUESTION", "chi2", "p_value", "q_value", "significant")
+
+
+def engagement_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return theme_drivers(org_theme_scores(spark, sf_dir))
+
+
+def group_theme_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return explore.scoped_theme_overview(group_theme_scores(spark, sf_dir), _indicator_map(spark, sf_dir), DEMOGRAPHIC_GROUP)
+
+
+def question_wordings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.question_wordings(survey_results(spark, sf_dir), _eligible(spark, sf_dir))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavescope.functions.keys import keyed_join
+from wavescope.sources import tables
 from wavescope.spec import RESULT_COLUMNS, RESULT_KEY
 
 RESULT_NAMES = tuple(name for name, _ in RESULT_COLUMNS)
@@ -40,3 +41,39 @@ def replace_keys(results: DataFrame, winners: DataFrame, key: Sequence[str] = RE
     where they are costly to find."""
     kept = keyed_join(results.select(*RESULT_NAMES), winners.select(*key), null_safe=key, how="left_anti")
     return kept.unionByName(winners)
+
+
+def upsert_waves(spark: SparkSession, path: str, winners: DataFrame, fingerprint: str | None = None) -> list[int]:
+    """Merge `winners` into the stored results table at `path`, which is laid out
+    by wave: only the waves that winners has rows of are read and rewritten.
+    Returns these waves."""
+    waves = sorted(r.SURVEYR for r in winners.select("SURVEYR").distinct().collect())
+    if waves:
+        stored = tables.read_table(spark, path).filter(F.col("SURVEYR").isin(waves))
+        tables.replace_partitions(replace_keys(stored, winners), path, ("SURVEYR",), fingerprint)
+    return waves
+
+
+def results_history(feed: DataFrame, key: Sequence[str] = RESULT_KEY) -> DataFrame:
+    """Every version of each result with the time in which it held.
+
+    Of a result's rows with one received_at, the highest line_no and then the
+    greatest file name counts.  A row that equals the one before it in all
+    columns adds no version; a return to older values does.  Returns the columns
+    of a result, valid_from, and valid_to (NULL for the last version).  So the
+    rows with valid_from <= t < valid_to, or without valid_to, are the results as
+    known at time t.
+
+    Rows are reduced to one per result and delivery before they are put in order,
+    partially on each map task, so a result landed over and over is short there."""
+    delivered = latest_per_key(feed, (*key, "received_at"), (*RESULT_NAMES, "received_at"))
+    result = Window.partitionBy(*key)
+    values = F.struct(*(F.col(c) for c in RESULT_NAMES if c not in key))
+    changed = delivered.withColumn("_before", F.lag(values).over(result.orderBy("received_at"))).filter(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(values)
+    )
+    return changed.select(
+        *RESULT_NAMES,
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(result.orderBy("received_at")).alias("valid_to"),
+    )

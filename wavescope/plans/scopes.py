@@ -11,34 +11,26 @@ group holding a third of all rows yields bounded pair work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavescope.operators.chisquare import chi_square_results
+from wavescope.operators.chisquare import ANSWERS, chi_square_results
 from wavescope.operators.correlation import question_correlations
 from wavescope.operators.explore import largest_declines
-from wavescope.operators.longitudinal import eligible_rows, theme_scores, yoy_changes
-from wavescope.operators.prepare import build_theme_map, flagged_rows, org_rows, scoped_analysis, slice_rows
-from wavescope.operators.quality import scope_coverage
+from wavescope.operators.longitudinal import yoy_changes
+from wavescope.operators.prepare import attach_taxonomy, build_theme_map, org_rows, slice_rows, wave_count
+from wavescope.operators.scoped import comparable_waves, mean_theme_scores, scope_coverage, single_scores
 from wavescope.spec import DEFAULT_SPEC, DEMOGRAPHIC_GROUP, ORG_UNIT, SurveySpec
 
+ANSWER_MEASURES = (*ANSWERS, "ANSCOUNT")
 
-def group_analysis(raw: DataFrame, taxonomy: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Analysis rows of every demographic group of the whole population."""
-    return scoped_analysis(slice_rows(raw), raw, build_theme_map(taxonomy), DEMOGRAPHIC_GROUP, spec)
 
-
-def org_analysis(raw: DataFrame, taxonomy: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Analysis rows of every organisation unit (LEVEL1ID, LEVEL2ID, LEVEL3ID)."""
-    return scoped_analysis(org_rows(raw), raw, build_theme_map(taxonomy), ORG_UNIT, spec)
-
-
-def _scores(analysis: DataFrame, by, spec) -> DataFrame:
-    return theme_scores(eligible_rows(analysis, by, spec), by)
+def _labelled_waves(rows, raw, taxonomy, by, spec, measures=()) -> DataFrame:
+    return attach_taxonomy(comparable_waves(rows, wave_count(raw), by, measures, spec), build_theme_map(taxonomy))
 
 
 def group_theme_scores(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
-    return _scores(group_analysis(raw, taxonomy, spec), DEMOGRAPHIC_GROUP, spec)
+    return mean_theme_scores(_labelled_waves(slice_rows(raw), raw, taxonomy, DEMOGRAPHIC_GROUP, spec), DEMOGRAPHIC_GROUP)
 
 
 def group_yoy_changes(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
@@ -46,13 +38,13 @@ def group_yoy_changes(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
 
 
 def group_question_correlations(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
-    eligible = eligible_rows(group_analysis(raw, taxonomy, spec), DEMOGRAPHIC_GROUP, spec)
-    return question_correlations(eligible, DEMOGRAPHIC_GROUP, spec)
+    waves = _labelled_waves(slice_rows(raw), raw, taxonomy, DEMOGRAPHIC_GROUP, spec)
+    return question_correlations(single_scores(waves), DEMOGRAPHIC_GROUP, spec)
 
 
 def group_chi_square_results(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
-    eligible = eligible_rows(group_analysis(raw, taxonomy, spec), DEMOGRAPHIC_GROUP, spec)
-    return chi_square_results(eligible, DEMOGRAPHIC_GROUP, spec)
+    waves = _labelled_waves(slice_rows(raw), raw, taxonomy, DEMOGRAPHIC_GROUP, spec, ANSWER_MEASURES)
+    return chi_square_results(waves, DEMOGRAPHIC_GROUP, spec)
 
 
 def group_gap_to_population(group_scores: DataFrame, population_scores: DataFrame) -> DataFrame:
@@ -80,16 +72,28 @@ def group_gap_to_population(group_scores: DataFrame, population_scores: DataFram
 
 
 def org_theme_scores(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
-    return _scores(org_analysis(raw, taxonomy, spec), ORG_UNIT, spec)
+    return unit_theme_scores(org_rows(raw), wave_count(raw), taxonomy, spec)
+
+
+def unit_theme_scores(rows: DataFrame, waves_present: Column, taxonomy: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Subtheme mean scores of the organisation units that `rows` holds in whole,
+    where the results as a whole have `waves_present` waves."""
+    waves = attach_taxonomy(comparable_waves(rows, waves_present, ORG_UNIT, (), spec), build_theme_map(taxonomy))
+    return mean_theme_scores(waves, ORG_UNIT)
 
 
 def org_yoy_changes(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
     return yoy_changes(org_theme_scores(raw, taxonomy, spec), ORG_UNIT, spec)
 
 
+def org_question_correlations(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
+    """Pearson correlations of question score series within every organisation unit."""
+    return question_correlations(single_scores(_labelled_waves(org_rows(raw), raw, taxonomy, ORG_UNIT, spec)), ORG_UNIT, spec)
+
+
 def org_chi_square_results(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
-    eligible = eligible_rows(org_analysis(raw, taxonomy, spec), ORG_UNIT, spec)
-    return chi_square_results(eligible, ORG_UNIT, spec)
+    waves = _labelled_waves(org_rows(raw), raw, taxonomy, ORG_UNIT, spec, ANSWER_MEASURES)
+    return chi_square_results(waves, ORG_UNIT, spec)
 
 
 def org_largest_declines(raw, taxonomy, spec=DEFAULT_SPEC, k: int = 3) -> DataFrame:
@@ -107,7 +111,4 @@ def group_largest_declines(raw, taxonomy, spec=DEFAULT_SPEC, k: int = 3) -> Data
 def slice_coverage(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Per demographic group: rows, questions scored in any wave, questions
     stable within the group."""
-    flagged = flagged_rows(slice_rows(raw), raw, DEMOGRAPHIC_GROUP, spec)
-    return scope_coverage(flagged, DEMOGRAPHIC_GROUP)
-
-
+    return scope_coverage(slice_rows(raw), raw, DEMOGRAPHIC_GROUP, spec)

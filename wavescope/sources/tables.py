@@ -154,3 +154,27 @@ def replace_named_table(df: DataFrame, name: str, source: str, **layout) -> Data
     path = f"{tables_dir(df.sparkSession, source)}/{name}"
     write_table(df, path, **layout)
     return read_table(df.sparkSession, path)
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A version of the files at `path` from their names, sizes and times of
+    change.  Spark lists them; nothing is read from them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return fingerprint_of(files.select("path", "length", "modificationTime"))
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], fingerprint: str | None = None) -> None:
+    """Replace those partitions of the table at `path` that `df` has rows of; the
+    files of the others stay as they are.  `df` may be made from the table.
+
+    New files are put in place when all of them are written.  If the job stops
+    while it does so, some partitions are new and some old, each whole; running
+    it again completes the change."""
+    spark = df.sparkSession
+    pointer = _pointer(spark, path)
+    if pointer is None:
+        raise NoTableError(f"no finished table at {path}")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.parquet(f"{path.rstrip('/')}/{pointer['slot']}")
+    if fingerprint != pointer.get("fingerprint"):
+        _point(spark, path, pointer | {"fingerprint": fingerprint})
