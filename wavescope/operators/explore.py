@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavescope.functions.keys import keyed_join
 from wavescope.functions.text import one_decimal
 from wavescope.spec import DEFAULT_SPEC, SurveySpec
 
@@ -308,11 +309,10 @@ def theme_narrative(
             "\n",
         ).alias("_lines")
     )
-    joined = (
-        worst.join(lowest, "theme", "left")
-        .join(declined, "theme", "left")
-        .join(listed, "theme", "left")
-    )
+    joined = worst
+    for part in (lowest, declined, listed):
+        # a theme may lack a label
+        joined = keyed_join(joined, part, null_safe=["theme"], how="left")
     summary = F.concat_ws(
         "\n",
         F.format_string("%s, %d to %d", F.coalesce("theme", F.lit("(no theme)")), F.lit(year_from), F.lit(year_to)),
