@@ -126,12 +126,23 @@ def test_set_joins(seed):
     assert groups[0] == groups[1]
 
 
-@pytest.mark.parametrize("per_key", [20_000, 1])
-def test_repeated_passages(texts, monkeypatch, per_key):
+def bordering_passages():
+    """Passages of just under and just over 400 bytes, each in two texts."""
+    texts = []
+    for i, size in enumerate((398, 399, 400, 401, 460)):
+        passage = " ".join(prose(500 + i, 200)).replace("é", "e")[:size]
+        texts += [f"{' '.join(prose(600 + 2 * i + k, 30))} <{k}{passage}{k}> {' '.join(prose(700 + 2 * i + k, 30))}" for k in (0, 1)]
+    return texts
+
+
+@pytest.mark.parametrize("per_key,common", [(20_000, 10_000), (1, 10_000), (20_000, 1)])
+def test_repeated_passages(texts, monkeypatch, per_key, common):
     """Against a search for every string of the length, with either way of
-    comparing contexts."""
+    comparing contexts and of joining frequent ones."""
     monkeypatch.setattr(repeated_passages, "CONTEXTS_PER_KEY", per_key)
-    rows = corpus()
+    monkeypatch.setattr(repeated_passages, "COMMON_PLACES", common)
+    border = bordering_passages()
+    rows = [*corpus(), *border]
     data = [(t or "").encode() for t in rows]
     places = {}
     for i, text in enumerate(data):
@@ -147,6 +158,7 @@ def test_repeated_passages(texts, monkeypatch, per_key):
         assert bytes(r.kept) == bytes(b for k, b in enumerate(text) if k not in gone)
         assert (r.n_bytes, r.n_removed) == (len(text), len(gone))
         assert sum(s.end - s.start for s in r.removed) == len(gone)
+    assert [len(c) for c in covered[-len(border) :]] == [0, 0, 0, 0, 400, 400, 401, 401, 460, 460]
 
 
 def test_maximal_repeats():

@@ -5,6 +5,7 @@ import array
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,7 +13,18 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from wavescope.llm.bpe import encode_documents, word_model
 from wavescope.llm.context_trees import score_documents
-from wavescope.llm.language_id import held_out_third, identify_languages, least_probability
+from wavescope.llm.language_id import (
+    STATE,
+    Direction,
+    Network,
+    gradients,
+    held_out_third,
+    identify_languages,
+    learn_languages,
+    least_probability,
+    parameters,
+    position_probabilities,
+)
 from wavescope.llm.phrase_index import phrase_matches
 from wavescope.llm.quality import classify_quality
 from wavescope.llm.token_counts import byte_model, count_tokens
@@ -47,6 +59,37 @@ def sentences(kind, n, seed=0):
     return [" ".join("".join(r.choices(parts, k=r.randint(1, 3))) for _ in range(25)) for _ in range(n)]
 
 
+def test_gradients_against_finite_differences():
+    random_ = np.random.default_rng(0)
+    ways = tuple(Direction(random_.normal(0, 0.2, (3, 256, STATE)), random_.normal(0, 0.2, (3, STATE, STATE))) for _ in range(2))
+    for way in ways:
+        way.byte[:2] += 0.5
+    net = Network(["a", "b", "c"], ways, random_.normal(0, 1, (2 * STATE, 3)), np.zeros(3))
+    text, label = random_.integers(97, 101, (9, 4)).astype(np.uint8), np.array([0, 1, 2, 1])
+
+    def loss():
+        chance = position_probabilities(net, text)
+        return -np.log(chance[label, :, np.arange(4)]).mean()
+
+    step = 1e-2
+    for p, g in zip(parameters(net), gradients(net, text, label), strict=True):
+        # the entries that matter most
+        for at in np.argsort(-np.abs(g).ravel())[:6]:
+            was = p.flat[at]
+            sides = []
+            for change in (step, -step):
+                p.flat[at] = was + change
+                sides.append(loss())
+            p.flat[at] = was
+            assert (sides[0] - sides[1]) / (2 * step) == pytest.approx(g.flat[at], rel=0.05, abs=2e-4)
+
+
+def test_only_passages_are_drawn_for_training(texts):
+    labelled = texts([f"{i} " + "long text " * 50 for i in range(40)]).withColumn("lang", F.lit("aa"))
+    net = learn_languages(labelled)
+    assert net.labels == ["aa"] and len(net.bias) == 1
+
+
 def test_languages(spark, texts):
     labelled = spark.createDataFrame(
         [(i, t, k) for k in ("aa", "bb") for i, t in enumerate(sentences(k, 60))] + [(99, None, "aa"), (98, "x", None)], "doc_id long, text string, lang string"

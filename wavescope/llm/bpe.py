@@ -32,7 +32,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 # character classes of others are left to the tokenizer's own rules.
 PLAIN = regex.compile("[\x00-įı-ɏ‐-‧€]*")
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
-KEPT_WORDS = 600_000
+KEPT_WORDS = 150_000
 SHORT_WORD = 64
 
 

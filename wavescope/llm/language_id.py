@@ -160,13 +160,11 @@ def learn_languages(labelled: DataFrame) -> Network | None:
     or lang are left out.  None if nothing remains."""
     length = F.length("text")
     start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(length - PASSAGE, F.lit(1))) + 1
-    sample = (
-        labelled.filter("lang is not null and length(text) > 0")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .select("lang", F.substring("text", start.cast("int"), F.lit(PASSAGE)).alias("text"))
-        .limit(TRAINING_DOCUMENTS)
-        .toArrow()
+    # passages are cut before they are put in order, so that no whole text is sent
+    passages = labelled.filter("lang is not null and length(text) > 0").select(
+        "doc_id", "lang", F.substring("text", start.cast("int"), F.lit(PASSAGE)).alias("passage")
     )
+    sample = passages.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("lang", F.col("passage").alias("text")).toArrow()
     if not sample.num_rows:
         return None
     return train([x.encode() for x in sample.column("text").to_pylist()], sample.column("lang").to_pylist())

@@ -26,6 +26,8 @@ KEY_BYTES = 64
 CONTEXTS_PER_TASK = 3_000
 # Contexts of one key beyond this number are compared passage by passage.
 CONTEXTS_PER_KEY = 20_000
+# A context that occurs more often is brought to its places by broadcast.
+COMMON_PLACES = 10_000
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -200,10 +202,20 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE_BYTES, key: int = KEY_
     )
     partly = common.filter(F.size("spans") > 0).union(crowded_common)
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("last") - F.col("first") + length).alias("end")))
-    spans = (
-        found.join(shared.select(*group, "n"), group)
+    # There are few contexts with very many places; shuffled, all places of one
+    # would be in one task.
+    common_places = F.broadcast(shared.filter(F.col("n") > COMMON_PLACES).select(*group))
+    others = (
+        found.join(common_places, group, "left_anti")
+        .join(shared.filter(F.col("n") <= COMMON_PLACES).select(*group, "n"), group)
         .join(partly, group, "left")
-        .withColumn("span", F.explode(F.when(F.col("n") > 1, whole).otherwise(F.col("spans"))))
+        .select("doc_id", "first", F.when(F.col("n") > 1, whole).otherwise(F.col("spans")).alias("spans"))
+    )
+    spans = (
+        found.join(common_places, group)
+        .select("doc_id", "first", whole.alias("spans"))
+        .union(others)
+        .withColumn("span", F.explode("spans"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct((F.col("first") + F.col("span.start")).alias("start"), (F.col("first") + F.col("span.end")).alias("end"))).alias("spans"))
     )
