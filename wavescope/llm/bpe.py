@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wavescope.llm.tables import documents
-from wavescope.llm.words import slices
+from wavescope.llm.words import SLICE_BYTES, release_memory, slices
 
 # Unicode white space.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -47,7 +47,8 @@ def byte_characters() -> dict[int, str]:
 class WordEncoder:
     """A BPE model that marks word ends, from a tokenizer file's JSON text."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         self.library = Tokenizer.from_str(definition)
         spec = json.loads(definition)
         model = spec["model"]
@@ -172,7 +173,7 @@ class WordEncoder:
     def learn(self, words: set[str]) -> None:
         """Encode words that are not known yet."""
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KEPT_WORDS:
+        if len(self.known) + len(new) > self.kept_words:
             self.known, new = {}, list(words)
         symbols = [self.symbols(w) for w in new]
         proposed = [[self.special[w]] if w in self.special else self.propose(s) for w, s in zip(new, symbols, strict=True)]
@@ -196,25 +197,31 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+def encoder(definition: str, kept_words: int = KEPT_WORDS) -> WordEncoder:
+    return WordEncoder(definition, kept_words)
 
 
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, definition: str, kept_words: int = KEPT_WORDS, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Token ids of each text and the text they decode to.
 
     definition: a tokenizer file's JSON text, of a BPE model with word ends and
     no decoder, whose tokens decode to their names joined by spaces.  No
     begin or end token is added; special tokens written in a text count as such.
 
+    kept_words, slice_bytes: how many words' tokens a worker keeps, and how much
+    text it encodes at once; less takes less memory and more time.
+
     docs: doc_id, text; other columns are ignored.  Null counts as empty text,
     which has no tokens.  Returns one row per document: doc_id, n_tokens,
     token_ids (unsigned 32-bit little-endian integers, joined), decoded."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(definition)
+        own = encoder(definition, kept_words)
+        release_memory()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=slice_bytes):
                 ids, decoded = zip(*own.encode([x or "" for x in part.column("text").to_pylist()]), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],

@@ -7,6 +7,8 @@ with probability 2**-64.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,6 +41,19 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+def release_memory() -> None:
+    """Give what earlier stages left in this worker process back to the system.
+
+    Spark's Python workers live on from stage to stage, and their allocators keep
+    freed memory for themselves."""
+    _powers.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = x ^ (x >> np.uint64(32))
