@@ -54,8 +54,9 @@ def uncontaminated_texts(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's token ids, with the text that they decode to."""
-    return encode_documents(docs, word_model())
+    """Each document's token ids, with the text that they decode to.  Workers still
+    hold memory of the stages before, so they keep fewer words at a time."""
+    return encode_documents(docs, word_model(), kept_words=60_000, slice_bytes=1 << 16)
 
 
 STAGES = [
