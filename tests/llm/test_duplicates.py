@@ -99,6 +99,34 @@ def test_repeated_lines(texts):
     assert expected[0][1] == 1 and expected[1][1] == 2
 
 
+def test_repeated_lines_of_many_texts(texts):
+    """Made-up lines of 1 to 40 words, many of them copies with a few words changed,
+    spread over texts; among them a line that most texts have."""
+    r = random.Random(11)
+    bases = [prose(900 + i, r.randrange(1, 40)) for i in range(40)]
+    rows = []
+    for i in range(60):
+        lines = ["A very common line of seven words"] if i % 3 else []
+        for _ in range(r.randrange(6)):
+            line = list(r.choice(bases))
+            for k in r.sample(range(len(line)), min(len(line), r.randrange(3))):
+                line[k] = f"new{r.randrange(50)}"
+            lines.append(" ".join(line))
+        rows.append("\n".join(lines))
+    seen, expected = [], {}
+    for i, text in enumerate(rows):
+        kept = []
+        for line in text.split("\n"):
+            own = shingle_set(line)
+            if not any(similar(own, other) for other in seen):
+                kept.append(line)
+            seen.append(own)
+        expected[i] = "\n".join(kept)
+    assert {r.doc_id: r.text for r in remove_repeated_lines(texts(rows)).collect()} == expected
+    exact = len({line.lower() for text in rows for line in text.split("\n")})
+    assert sum(len(text.split("\n")) for text in expected.values() if text) < exact
+
+
 def token_sets(seed, n):
     r = np.random.default_rng(seed)
     base = r.integers(0, 2**63, 60, dtype=np.uint64)

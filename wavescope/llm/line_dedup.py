@@ -1,20 +1,41 @@
 """Removal of lines that repeat an earlier line, or nearly so.
 
-A line's tokens are its runs of five words.  Lines that share enough tokens with
-others are dealt into blocks, and an exact set-similarity join runs in each:
-tokens in order of rarity, so that similar lines share one of their first tokens
-(prefix filter), then tests of length and position before the sets themselves.
+A line's tokens are its runs of five words.  Similar lines share one of the first
+tokens in any order that all lines keep (prefix filter).  In the order of hashes this
+picks the few lines that can have a match; only their sets are built.  These are dealt
+into blocks, and an exact set-similarity join runs in each: tokens in order of rarity,
+again the prefix filter, then tests of length and position before the sets themselves.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavescope.llm.near_duplicates import DENOMINATOR, NUMERATOR, SHINGLE_WORDS, in_blocks, possible_duplicates
-from wavescope.llm.tables import documents, store
+from wavescope.llm.near_duplicates import DENOMINATOR, NUMERATOR, SHINGLE_WORDS, in_blocks
+from wavescope.llm.tables import BROADCAST_ROWS, documents, store, tasks_for
+from wavescope.llm.words import shingles, slices, words
+
+PROFILED_BYTES = 8 << 20
+TOKENS_PER_TASK = 2_000_000
+# Bytes of text for each token of a prefix, roughly: five or six a word, a quarter of the words.
+BYTES_PER_TOKEN = 24
+
+PROFILE = "part int, first_id long, slot binary, token binary, doc_id binary, line binary, content binary, repeated binary"
+PLACED = "line_id long, doc_id long, line int, content binary, repeated boolean"
+
+
+def prefix_length(size: int, numerator: int = NUMERATOR, denominator: int = DENOMINATOR) -> int:
+    """How many first tokens of a set of this size have one in common with those of
+    any similar set."""
+    return size + (-numerator * size // denominator) + 1
 
 
 def later_matches(sets: list[np.ndarray], numerator: int = NUMERATOR, denominator: int = DENOMINATOR) -> list[int]:
@@ -33,7 +54,7 @@ def later_matches(sets: list[np.ndarray], numerator: int = NUMERATOR, denominato
     found = []
     for i, own in enumerate(ordered):
         n = size[i]
-        prefix = own[: n + (-numerator * n // denominator) + 1].tolist()
+        prefix = own[: prefix_length(n, numerator, denominator)].tolist()
         tested: set[int] = set()
         for place, t in enumerate(prefix):
             for j, other in index.get(t, ()):
@@ -66,7 +87,126 @@ def _later(table: pa.Table) -> pa.Table:
     edges = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
     found = [a + i for a, b in zip(edges[:-1], edges[1:], strict=True) for i in later_matches(sets[a:b])]
-    return pa.table({"content": table.column("content").take(pa.array(found, pa.int64()))})
+    return pa.table({"line_id": table.column("doc_id").take(pa.array(found, pa.int64()))})
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All lines of the texts: each one's text, its number there, and the line."""
+    lines = pc.split_pattern(texts.fill_null(""), "\n")
+    count = np.asarray(pc.list_value_length(lines), np.int64)
+    owner = np.repeat(np.arange(len(texts)), count)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count), lines.flatten()
+
+
+def _token_sets(lines: pa.Array, size: int) -> list[np.ndarray]:
+    """Each line's distinct runs of words, ascending."""
+    sets = []
+    for part in slices(pa.RecordBatch.from_arrays([lines], names=["text"])):
+        found = words(part.column("text"))
+        edges = found.first.tolist()
+        sets += [np.unique(shingles(found.hashes[a:b], size)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return sets
+
+
+def _profile(size: int, parts: int):
+    """For every run of texts, a row (part -1) with its lines that have words, and for
+    each part of the hash range a row with the tokens of their prefixes that fall into it.
+
+    A token goes there once for each run of texts, with one of its lines, however many
+    have it: those that share it within the run are marked as repeated here."""
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_id = TaskContext.get().partitionId() << 36
+        for batch in (part for whole in batches for part in slices(whole, size=PROFILED_BYTES)):
+            owner, line, lines = _split(batch.column("text"))
+            sets = _token_sets(lines, size)
+            worded = np.flatnonzero([len(x) > 0 for x in sets])
+            sets = [sets[i] for i in worded]
+            digests = b"".join(hashlib.blake2b(x, digest_size=16).digest() for x in sets)
+            prefixes = [x[: prefix_length(len(x))] for x in sets]
+            slot = np.repeat(np.arange(len(sets)), [len(x) for x in prefixes])
+            token, at, same, count = np.unique(
+                np.concatenate([*prefixes, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True, return_counts=True
+            )
+            repeated = np.zeros(len(sets), bool)
+            repeated[slot[count[same] > 1]] = True
+            part = ((token >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            edges = np.searchsorted(part, np.arange(parts + 1))
+            ids = np.asarray(batch.column("doc_id").cast(pa.int64()))[owner[worded]]
+            rows = [(-1, first_id, None, None, ids.tobytes(), line[worded].astype(np.int32).tobytes(), digests, repeated.tobytes())]
+            for p in np.flatnonzero(np.diff(edges)).tolist():
+                own = slice(edges[p], edges[p + 1])
+                rows.append((p, first_id, slot[at[own]].astype(np.int32).tobytes(), token[own].astype(np.uint32).tobytes(), *[None] * 4))
+            first_id += len(sets)
+            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
+            names = ["part", "first_id", "slot", "token", "doc_id", "line", "content", "repeated"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+
+    return profile
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first_id, ids, line, content, repeated in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            n = len(repeated)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(first_id, first_id + n)), pa.array(np.frombuffer(ids, np.int64)), pa.array(np.frombuffer(line, np.int32)),
+                 pa.array([content[i : i + 16] for i in range(0, 16 * n, 16)], pa.binary()), pa.array(np.frombuffer(repeated, bool))],
+                names=["line_id", "doc_id", "line", "content", "repeated"],
+            )
+
+
+def _in_several_runs(table: pa.Table) -> pa.Table:
+    """Of one part of the hash range: lines with a token that another run of texts has
+    too.  Tokens of a part that share 32 bits count as one, which only adds lines."""
+    tokens = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("token")]
+    slot = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("slot")])
+    line_id = np.repeat(np.asarray(table.column("first_id")), [len(x) for x in tokens]) + slot
+    token = np.concatenate(tokens)
+    order = np.argsort(token, kind="stable")
+    equal = token[order[1:]] == token[order[:-1]]
+    return pa.table({"line_id": np.unique(line_id[order[np.append(equal, False) | np.append(False, equal)]])})
+
+
+def _sets_of_lines(size: int):
+    """The sets of the lines listed in the column wanted."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            owner, _, lines = _split(batch.column("text"))
+            start = np.searchsorted(owner, np.arange(batch.num_rows))
+            ids = np.asarray(batch.column("doc_id").cast(pa.int64())).tolist()
+            wanted = [(w["line_id"], ids[i], w["line"], start[i] + w["line"]) for i, own in enumerate(batch.column("wanted").to_pylist()) for w in own]
+            line_id, doc, line, at = zip(*wanted, strict=True)
+            sets = _token_sets(lines.take(pa.array(at, pa.int64())), size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(line_id, pa.int64()), pa.array(doc, pa.int64()), pa.array(line, pa.int32()), pa.array([x.tobytes() for x in sets], pa.binary())],
+                names=["doc_id", "first_doc", "first_line", "shingles"],
+            )
+
+    return build
+
+
+def _join_lines(docs: DataFrame, lines: DataFrame, column: str, value, how: str) -> DataFrame:
+    """Documents with the list of their rows in `lines`, a stored table.  Texts are only
+    shuffled if the lists are too long to broadcast."""
+    lists = lines.groupBy("doc_id").agg(F.collect_list(value).alias(column))
+    return docs.join(F.broadcast(lists) if lines.count() <= BROADCAST_ROWS else lists, "doc_id", how)
+
+
+def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole)):
+        n_lines, n_removed, kept = [], [], []
+        for text, removed in zip(batch.column("text"), batch.column("removed").to_pylist(), strict=True):
+            lines = (text.as_py() or "").split("\n")
+            gone = set(removed or ())
+            n_lines.append(len(lines))
+            n_removed.append(len(gone))
+            kept.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(n_lines, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
+            names=["doc_id", "n_lines", "n_removed", "text"],
+        )
 
 
 def remove_repeated_lines(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -80,33 +220,37 @@ def remove_repeated_lines(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
     docs: doc_id (unique integers), text; other columns are ignored.  Null
     counts as empty text, which is one line.  Returns one row per document:
     doc_id, n_lines, n_removed, text (the lines that stay)."""
-    split = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line", "text"))
-    lines = store(split.withColumn("line_id", F.monotonically_increasing_id()), "lines")
-    sets_of, sets = possible_duplicates(lines.select(F.col("line_id").alias("doc_id"), "text"), size)
-    content = sets_of.filter("n_shingles > 0").select(F.col("doc_id").alias("line_id"), "content")
-    placed = store(lines.select("line_id", "doc_id", "line").join(content, "line_id"), "line-contents")
-    first = placed.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    compared = (
-        in_blocks(sets)
-        .join(content, F.col("doc_id") == F.col("line_id"))
-        .join(first, "content")
-        .select("task", "block", "one", "other", "content", "shingles", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    profile = store(docs.mapInArrow(_profile(size, tasks_for(volume // BYTES_PER_TOKEN, TOKENS_PER_TASK)), PROFILE), "line-profile")
+    lines = profile.filter("part = -1").select("first_id", "doc_id", "line", "content", "repeated").mapInArrow(_unpack, PLACED)
+    elsewhere = (
+        profile.filter("part >= 0")
+        .select("part", "first_id", "slot", "token")
+        .groupBy("part")
+        .applyInArrow(_in_several_runs, "line_id long")
+        .distinct()
+        .withColumn("elsewhere", F.lit(True))
+    )
+    # all other lines stay: no line is equal or similar to them
+    placed = store(
+        lines.join(elsewhere, "line_id", "left").filter("repeated or elsewhere").select("line_id", "doc_id", "line", "content"), "repeated-lines"
+    )
+    first = store(
+        placed.groupBy("content").agg(F.min(F.struct("doc_id", "line", "line_id")).alias("first"), F.count(F.lit(1)).alias("n")).select("content", "n", "first.*"),
+        "first-lines",
     )
-    similar = compared.groupBy("task").applyInArrow(_later, "content binary").distinct().withColumn("similar", F.lit(True))
-    judged = first.join(similar, "content", "left").filter("n > 1 or similar")
-    removed = (
-        placed.join(judged, "content")
-        .filter(F.coalesce("similar", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first")))
-        .groupBy("doc_id")
-        .agg(F.collect_list("line").alias("removed"))
+    wanted = _join_lines(docs, first, "wanted", F.struct("line_id", "line"), "inner")
+    sets = store(wanted.mapInArrow(_sets_of_lines(size), "doc_id long, first_doc long, first_line int, shingles binary"), "line-sets")
+    similar = in_blocks(sets).groupBy("task").applyInArrow(_later, "line_id long").distinct().withColumn("similar", F.lit(True))
+    judged = (
+        first.join(similar, "line_id", "left")
+        .filter("n > 1 or similar")
+        .select("content", "similar", F.col("line_id").alias("first_id"))
     )
-    parts = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    return docs.select("doc_id", "text").join(removed, "doc_id", "left").select(
-        "doc_id",
-        F.size(parts).cast("long").alias("n_lines"),
-        F.size(gone).cast("long").alias("n_removed"),
-        F.array_join(F.filter(parts, lambda _, i: ~F.array_contains(gone, i)), "\n").alias("text"),
+    removed = store(placed.join(judged, "content").filter("similar or line_id <> first_id").select("doc_id", "line"), "removed-lines")
+    return _join_lines(docs, removed, "removed", F.col("line"), "left").mapInArrow(
+        _drop_lines, "doc_id long, n_lines long, n_removed long, text string"
     )
 
 
