@@ -32,8 +32,8 @@ PROFILE = "part int, first_id long, slot binary, token binary, doc_id binary, li
 PLACED = "line_id long, doc_id long, line int, content binary, repeated boolean"
 
 
-def prefix_length(size: int, numerator: int = NUMERATOR, denominator: int = DENOMINATOR) -> int:
-    """How many first tokens of a set of this size have one in common with those of
+def prefix_length(size, numerator: int = NUMERATOR, denominator: int = DENOMINATOR):
+    """How many first tokens of a set of this size (or of each of an array of sizes) have one in common with those of
     any similar set."""
     return size + (-numerator * size // denominator) + 1
 
@@ -98,14 +98,30 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return owner, np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count), lines.flatten()
 
 
-def _token_sets(lines: pa.Array, size: int) -> list[np.ndarray]:
-    """Each line's distinct runs of words, ascending."""
-    sets = []
+def token_sets(lines: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every line's distinct runs of words, ascending: those of line i are
+    tokens[edges[i]:edges[i + 1]]."""
+    found, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for part in slices(pa.RecordBatch.from_arrays([lines], names=["text"])):
-        found = words(part.column("text"))
-        edges = found.first.tolist()
-        sets += [np.unique(shingles(found.hashes[a:b], size)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    return sets
+        own = words(part.column("text"))
+        n = np.diff(own.first)
+        # runs of all widths at once would cross lines, so each width takes its own lines
+        tokens, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for width in range(1, size + 1):
+            line = np.flatnonzero(n == width if width < size else n >= width)
+            if len(line):
+                runs = n[line] - width + 1
+                start = np.repeat(own.first[line] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+                tokens.append(shingles(own.hashes, width)[start])
+                owner.append(np.repeat(line, runs))
+        token, line = np.concatenate(tokens), np.concatenate(owner)
+        order = np.lexsort((token, line))
+        token, line = token[order], line[order]
+        new = np.ones(len(token), bool)
+        new[1:] = (token[1:] != token[:-1]) | (line[1:] != line[:-1])
+        found.append(token[new])
+        counts.append(np.bincount(line[new], minlength=part.num_rows))
+    return np.concatenate(found), np.cumsum(np.concatenate(counts))
 
 
 def _profile(size: int, parts: int):
@@ -119,17 +135,19 @@ def _profile(size: int, parts: int):
         first_id = TaskContext.get().partitionId() << 36
         for batch in (part for whole in batches for part in slices(whole, size=PROFILED_BYTES)):
             owner, line, lines = _split(batch.column("text"))
-            sets = _token_sets(lines, size)
-            worded = np.flatnonzero([len(x) > 0 for x in sets])
-            sets = [sets[i] for i in worded]
-            digests = b"".join(hashlib.blake2b(x, digest_size=16).digest() for x in sets)
-            prefixes = [x[: prefix_length(len(x))] for x in sets]
-            slot = np.repeat(np.arange(len(sets)), [len(x) for x in prefixes])
-            token, at, same, count = np.unique(
-                np.concatenate([*prefixes, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True, return_counts=True
+            tokens, edges = token_sets(lines, size)
+            worded = np.flatnonzero(np.diff(edges))
+            count, start = np.diff(edges)[worded], edges[:-1][worded]
+            raw = memoryview(tokens.tobytes())
+            digests = b"".join(
+                hashlib.blake2b(raw[8 * a : 8 * b], digest_size=16).digest() for a, b in zip(start.tolist(), (start + count).tolist(), strict=True)
             )
-            repeated = np.zeros(len(sets), bool)
-            repeated[slot[count[same] > 1]] = True
+            slot = np.repeat(np.arange(len(worded)), count)
+            in_prefix = np.arange(len(tokens)) - start[slot] < prefix_length(count)[slot]
+            slot = slot[in_prefix]
+            token, at, same, often = np.unique(tokens[in_prefix], return_index=True, return_inverse=True, return_counts=True)
+            repeated = np.zeros(len(worded), bool)
+            repeated[slot[often[same] > 1]] = True
             part = ((token >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             edges = np.searchsorted(part, np.arange(parts + 1))
             ids = np.asarray(batch.column("doc_id").cast(pa.int64()))[owner[worded]]
@@ -137,7 +155,7 @@ def _profile(size: int, parts: int):
             for p in np.flatnonzero(np.diff(edges)).tolist():
                 own = slice(edges[p], edges[p + 1])
                 rows.append((p, first_id, slot[at[own]].astype(np.int32).tobytes(), token[own].astype(np.uint32).tobytes(), *[None] * 4))
-            first_id += len(sets)
+            first_id += len(worded)
             kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
             names = ["part", "first_id", "slot", "token", "doc_id", "line", "content", "repeated"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
@@ -178,9 +196,10 @@ def _sets_of_lines(size: int):
             ids = np.asarray(batch.column("doc_id").cast(pa.int64())).tolist()
             wanted = [(w["line_id"], ids[i], w["line"], start[i] + w["line"]) for i, own in enumerate(batch.column("wanted").to_pylist()) for w in own]
             line_id, doc, line, at = zip(*wanted, strict=True)
-            sets = _token_sets(lines.take(pa.array(at, pa.int64())), size)
+            tokens, edges = token_sets(lines.take(pa.array(at, pa.int64())), size)
+            sets = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(8 * edges), pa.py_buffer(tokens)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(line_id, pa.int64()), pa.array(doc, pa.int64()), pa.array(line, pa.int32()), pa.array([x.tobytes() for x in sets], pa.binary())],
+                [pa.array(line_id, pa.int64()), pa.array(doc, pa.int64()), pa.array(line, pa.int32()), sets.cast(pa.binary())],
                 names=["doc_id", "first_doc", "first_line", "shingles"],
             )
 
