@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavescope.operators import chisquare, correlation, explore, longitudinal, prepare, quality
+from wavescope.operators.change_sources import change_sources as split_changes
 from wavescope.operators.clusters import question_clusters as find_clusters
+from wavescope.operators.disclosure import disclosure_risks as find_disclosures
 from wavescope.operators.drivers import theme_drivers
 from wavescope.operators.multiple_tests import false_discovery_rate
 from wavescope.plans import build, merge, refresh, scopes
@@ -484,3 +486,14 @@ def group_theme_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def question_wordings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.question_wordings(survey_results(spark, sf_dir), _eligible(spark, sf_dir))
+
+
+def change_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each department's change comes from its units, how much from staff moving."""
+    return split_changes(survey_results(spark, sf_dir), SPEC)
+
+
+def disclosure_risks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hidden results of small populations that published totals give away."""
+    tables.ensure_checkpoint_dir(spark)
+    return find_disclosures(survey_results(spark, sf_dir), SPEC)
