@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from wavescope.operators import chisquare, correlation, explore, longitudinal, prepare, quality
 from wavescope.operators.change_sources import change_sources as split_changes
 from wavescope.operators.clusters import question_clusters as find_clusters
+from wavescope.operators.combined_groups import combined_group_effects as compare_combined
 from wavescope.operators.disclosure import disclosure_risks as find_disclosures
 from wavescope.operators.drivers import theme_drivers
 from wavescope.operators.multiple_tests import false_discovery_rate
@@ -497,3 +498,9 @@ def disclosure_risks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hidden results of small populations that published totals give away."""
     tables.ensure_checkpoint_dir(spark)
     return find_disclosures(survey_results(spark, sf_dir), SPEC)
+
+
+def combined_group_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which combined groups score lower or higher than their characteristics explain."""
+    slices = prepare.build_slices(survey_results(spark, sf_dir), SPEC)
+    return compare_combined(slices, _spine(spark, sf_dir), _theme_map(spark, sf_dir))
