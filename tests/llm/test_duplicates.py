@@ -127,6 +127,15 @@ def test_repeated_lines_of_many_texts(texts):
     assert sum(len(text.split("\n")) for text in expected.values() if text) < exact
 
 
+def test_repeated_lines_of_a_long_text(texts):
+    """Longer than the slices that texts are handled in: a repeat at its end is found."""
+    lines = [" ".join(prose(2000 + i, 60, words=5000)) for i in range(1500)]
+    long = "\n".join([*lines, lines[0]])
+    assert len(long) > 512 * 1024
+    got = {r.doc_id: tuple(r)[1:] for r in remove_repeated_lines(texts([long, lines[7]])).collect()}
+    assert got == {0: (1501, 1, "\n".join(lines)), 1: (1, 1, "")}
+
+
 def token_sets(seed, n):
     r = np.random.default_rng(seed)
     base = r.integers(0, 2**63, 60, dtype=np.uint64)
