@@ -1,12 +1,14 @@
 """Parsing delivered result lines, in batch and as a restartable stream."""
 
+import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.support import rows_of
-from wavescope.plans import merge
+from wavescope.plans import jobs, merge
 from wavescope.sources import deliveries
 from wavescope.spec import RESULT_COLUMNS, RESULT_KEY
 from wavescope.streaming import ingest
@@ -73,3 +75,13 @@ def test_stream_restart_matches_batch(spark, scratch):
                                  tuple(n for n, _ in RESULT_COLUMNS) + ("received_at",))
     assert rows_of(streamed) == rows_of(batch)
     assert rows_of(ingest.quarantined(spark, out)) == rows_of(deliveries.quarantine_lines(source))
+
+
+def test_stream_reads_a_file_or_a_folder_of_files(spark, scratch):
+    """Lines made up for the test, landed as a folder of Parquet files and as one file."""
+    lines = _lines(spark, [GOOD, GOOD.replace("Q01", "Q02")])
+    lines.repartition(2, "line_no").write.parquet(f"{scratch}/folder/result_files.parquet")
+    os.makedirs(f"{scratch}/file")
+    pq.write_table(lines.toArrow(), f"{scratch}/file/result_files.parquet")
+    for source in ("folder", "file"):
+        assert {r.QUESTION for r in jobs.stream_ingest_results(spark, f"{scratch}/{source}").collect()} == {"Q01", "Q02"}
