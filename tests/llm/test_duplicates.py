@@ -81,6 +81,19 @@ def test_tasks_of_a_large_block_are_bounded(spark, monkeypatch):
     assert max(map(len, tasks.values())) <= 200
 
 
+def test_common_passages_do_not_tie_unlike_sets(spark):
+    """Pairs of like sets that all share a third of their tokens, whatever its hashes:
+    only the pairs are in one block."""
+    r = np.random.default_rng(3)
+    passage = r.integers(0, 2**20, 40, dtype=np.uint64)
+    rows = []
+    for i in range(150):
+        own = r.integers(2**40, 2**63, 80, dtype=np.uint64)
+        rows += [(2 * i + k, np.unique(np.concatenate([passage, own[k:]])).tobytes()) for k in (0, 1)]
+    dealt = near_duplicates.in_blocks(spark.createDataFrame(rows, "doc_id long, shingles binary")).select("doc_id", "block").collect()
+    assert sorted((r.doc_id, r.block) for r in dealt) == [(i, i - i % 2) for i in range(300)]
+
+
 def test_repeated_lines(texts):
     base = prose(5, 60)
     near = [*base[:30], "other", *base[31:]]

@@ -15,7 +15,7 @@ EDGES_PER_TASK = 1_000_000
 EDGE = "high long, low long"
 
 
-def _smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every node of these edges but the smallest of its component, and that
     smallest node."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -38,7 +38,7 @@ def _join_locally(per_run: int):
 
     def links(run: list[pa.RecordBatch]) -> pa.RecordBatch:
         edges = pa.Table.from_batches(run)
-        high, low = _smallest_reachable(*(column.to_numpy() for column in edges.columns))
+        high, low = smallest_reachable(*(column.to_numpy() for column in edges.columns))
         return pa.RecordBatch.from_arrays([pa.array(high), pa.array(low)], names=["high", "low"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

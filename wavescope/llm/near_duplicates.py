@@ -19,10 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavescope.llm.components import connected_components
+from wavescope.llm.components import connected_components, smallest_reachable
 from wavescope.llm.signature_trees import linking_pairs
 from wavescope.llm.tables import documents, join_measured, store, tasks_for
-from wavescope.llm.words import shingles, slices, words
+from wavescope.llm.words import release_memory, shingles, slices, text_bytes, words
 
 SHINGLE_WORDS = 5
 # A set has to share three quarters of its tokens to be 3/4 similar to another.
@@ -30,7 +30,6 @@ NUMERATOR, DENOMINATOR = 3, 4
 TOKENS_PER_TASK = 2_000_000
 PROFILED_BYTES = 8 << 20
 SETS_PER_BLOCK = 4_000
-COMMON_TOKENS = 1 << 18
 
 PROFILE = "part int, slice long, doc_id binary, size binary, content binary, slot binary, token binary"
 
@@ -59,6 +58,7 @@ def _profile(size: int, parts: int):
     fall into it: 24 bits of each and the text's place in the run."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         number = TaskContext.get().partitionId() << 32
         for batch in (part for whole in batches for part in slices(whole, size=PROFILED_BYTES)):
             sets = [x for part in slices(batch) for x in _sets(part, size)]
@@ -142,24 +142,108 @@ def _shingle_table(size: int):
     return shingle
 
 
-def _first_tokens(common: np.ndarray, rank: np.ndarray):
-    """The prefix of each set: so many of its first tokens that a similar set's
-    prefix has one of them.  Rare tokens come first, by value, then the common
-    ones (ascending, with their rank by frequency)."""
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prefixes = []
-            for tokens in (np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("shingles")):
-                length = len(tokens) + (-NUMERATOR * len(tokens) // DENOMINATOR) + 1
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-                    tokens = tokens[np.argsort(np.where(common[at] == tokens, rank[at], -1), kind="stable")]
-                prefixes.append(tokens[:length])
-            owner = np.repeat(np.asarray(batch.column("doc_id")), [len(x) for x in prefixes])
-            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(prefixes))], names=["doc_id", "token"])
-
-    return first
+def prefix_length(size, numerator: int = NUMERATOR, denominator: int = DENOMINATOR):
+    """How many first tokens of a set of this size (or of each of an array of sizes) have one in common with those of
+    any similar set."""
+    return size + (-numerator * size // denominator) + 1
+
+
+def _deal_tokens(parts: int):
+    """For every run of sets, a row (negative part) with their ids and sizes, and
+    for each part of the hash range a row with the tokens that fall into it: 32
+    bits of each and the set's place in the run."""
+
+    def packed(number: int, run: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, counts, tokens = (np.concatenate(x) for x in zip(*run, strict=True))
+        part = ((tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        slot = np.repeat(np.arange(len(ids), dtype=np.int32), counts)[order]
+        token = tokens[order].astype(np.uint32)
+        rows = [(-1 - (number ^ number >> 32) % parts, number, ids.tobytes(), counts.tobytes(), None, None)]
+        for p in np.flatnonzero(np.diff(edges)).tolist():
+            own = slice(edges[p], edges[p + 1])
+            rows.append((p, number, None, None, _pack_slots(slot[own]), token[own].tobytes()))
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int32(), pa.int64(), *[pa.binary()] * 4], strict=True)]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "slice", "doc_id", "size", "slot", "token"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, run, held = TaskContext.get().partitionId() << 32, [], 0
+        for batch in (part for whole in batches for part in slices(whole, "shingles", PROFILED_BYTES)):
+            tokens, edges = text_bytes(batch.column("shingles"))
+            run.append((np.asarray(batch.column("doc_id")), np.diff(edges) // 8, tokens.view(np.uint64)))
+            held += len(tokens)
+            if held >= PROFILED_BYTES:
+                yield packed(number, run)
+                number, run, held = number + 1, [], 0
+        if run:
+            yield packed(number, run)
+
+    return deal
+
+
+def _shared_tokens(table: pa.Table) -> pa.Table:
+    """Of one part of the hash range: the tokens that several sets have, each with
+    a level that grows with their number.  Ids and sizes go on as they are."""
+    if table.column("part")[0].as_py() < 0:
+        return table.append_column("level", pa.nulls(table.num_rows, pa.binary()))
+    tokens = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("token")]
+    _, which, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    level = np.ceil(8 * np.log2(count)).astype(np.uint8)[which]
+    rows, at = [], 0
+    for number, slot, token in zip(table.column("slice").to_pylist(), table.column("slot"), tokens, strict=True):
+        own = level[at : at + len(token)]
+        at += len(token)
+        if own.any():
+            shared = own > 0
+            rows.append((number, _pack_slots(_unpack_slots(slot.as_buffer(), len(token))[shared]), token[shared].tobytes(), own[shared].tobytes()))
+    number, slot, token, level = zip(*rows, strict=True) if rows else [()] * 4
+    none = pa.nulls(len(rows), pa.binary())
+    part = pa.array([table.column("part")[0].as_py()] * len(rows), pa.int32())
+    packed = [pa.array(x, pa.binary()) for x in (slot, token, level)]
+    return pa.table([part, pa.array(number, pa.int64()), none, none, *packed], names=["part", "slice", "doc_id", "size", "slot", "token", "level"])
+
+
+def _first_tokens(table: pa.Table) -> pa.Table:
+    """The prefix of each set of a run: so many of its rarest tokens that a similar
+    set's prefix has one of them.  Tokens that no other set has come first and
+    are left out.  One row for each part of the hash range."""
+    ids = size = None
+    parts, slots, tokens, levels = [], [], [], []
+    for part, own_ids, own_size, slot, token, level in zip(
+        *(table.column(c).to_pylist() for c in ("part", "doc_id", "size", "slot", "token", "level")), strict=True
+    ):
+        if part < 0:
+            ids, size = np.frombuffer(own_ids, np.int64), np.frombuffer(own_size, np.int64)
+            continue
+        levels.append(np.frombuffer(level, np.uint8))
+        tokens.append(np.frombuffer(token, np.uint32))
+        slots.append(_unpack_slots(pa.py_buffer(slot), len(levels[-1])))
+        parts.append(np.full(len(levels[-1]), part, np.int32))
+    if not parts:
+        return pa.table({"part": pa.array([], pa.int32()), "doc_id": pa.array([], pa.binary()), "token": pa.array([], pa.binary())})
+    part, slot, token, level = (np.concatenate(x) for x in (parts, slots, tokens, levels))
+    order = np.lexsort((token, part, level, slot))
+    part, slot, token = part[order], slot[order], token[order]
+    shared = np.bincount(slot, minlength=len(ids))
+    place = np.arange(len(slot)) + (size - np.cumsum(shared))[slot]
+    first = np.flatnonzero(place < prefix_length(size)[slot])
+    first = first[np.argsort(part[first], kind="stable")]
+    part, doc_id, token = part[first], ids[slot[first]], token[first]
+    found, edges = np.unique(part, return_index=True)
+    edges = [*edges.tolist(), len(part)]
+    pack = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
+    return pa.table({"part": found, "doc_id": pack(doc_id), "token": pack(token)})
+
+
+def _joined_by_tokens(table: pa.Table) -> pa.Table:
+    """Links between the sets whose prefixes share a token of one part of the hash range."""
+    ids = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("doc_id")])
+    token = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("token")])
+    order = np.argsort(token, kind="stable")
+    equal = token[order[1:]] == token[order[:-1]]
+    a, b = smallest_reachable(ids[order[1:]][equal], ids[order[:-1]][equal])
+    return pa.table({"a": a, "b": b})
 
 
 def _links(table: pa.Table) -> pa.Table:
@@ -179,15 +263,20 @@ def in_blocks(sets: DataFrame) -> DataFrame:
     """Deal the sets of a stored table doc_id, shingles into blocks so that any
     two similar ones meet in a task.  Adds block, one, other (the pieces of a
     large block that meet) and task to group by."""
-    # Passages that many texts share would tie unlike texts into one block, so
-    # the most frequent tokens come last.  Any order that all sets keep is exact.
-    none = np.zeros(0, np.int64)
-    counted = sets.mapInArrow(_first_tokens(none, none), "doc_id long, token long").groupBy("token").count().filter("count > 2")
-    common = counted.orderBy(F.desc("count"), "token").limit(COMMON_TOKENS).select("token").toArrow().column("token").to_numpy()
-    order = np.argsort(common)
-    tokens = store(sets.mapInArrow(_first_tokens(common[order], len(common) - order), "doc_id long, token long"), "prefix-tokens")
-    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    hubs = tokens.join(shared, "token").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    # Any order of tokens that all sets keep is exact.  By rarity, passages that many
+    # texts share come last, so they do not tie unlike texts into one block.
+    volume = sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
+    packed = "part int, slice long, doc_id binary, size binary, slot binary, token binary"
+    hubs = (
+        sets.select(F.col("doc_id").cast("long"), "shingles")
+        .mapInArrow(_deal_tokens(tasks_for(volume // 8, TOKENS_PER_TASK)), packed)
+        .groupBy("part")
+        .applyInArrow(_shared_tokens, f"{packed}, level binary")
+        .groupBy("slice")
+        .applyInArrow(_first_tokens, "part int, doc_id binary, token binary")
+        .groupBy("part")
+        .applyInArrow(_joined_by_tokens, "a long, b long")
+    )
     blocks = store(connected_components(hubs), "blocks")
     # A block of too many sets is cut into pieces, and every two pieces meet in one task.
     dealt = (
