@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavescope.llm.near_duplicates import DENOMINATOR, NUMERATOR, SHINGLE_WORDS, in_blocks
+from wavescope.llm.near_duplicates import DENOMINATOR, NUMERATOR, SHINGLE_WORDS, in_blocks, prefix_length
 from wavescope.llm.tables import BROADCAST_ROWS, documents, store, tasks_for
-from wavescope.llm.words import shingles, slices, words
+from wavescope.llm.words import release_memory, shingles, slices, words
 
 PROFILED_BYTES = 8 << 20
 TOKENS_PER_TASK = 2_000_000
@@ -32,12 +32,6 @@ PROFILE = "part int, first_id long, slot binary, token binary, doc_id binary, li
 PLACED = "line_id long, doc_id long, line int, content binary, repeated boolean"
 
 
-def prefix_length(size, numerator: int = NUMERATOR, denominator: int = DENOMINATOR):
-    """How many first tokens of a set of this size (or of each of an array of sizes) have one in common with those of
-    any similar set."""
-    return size + (-numerator * size // denominator) + 1
-
-
 def later_matches(sets: list[np.ndarray], numerator: int = NUMERATOR, denominator: int = DENOMINATOR) -> list[int]:
     """Indexes of the sets that have a Jaccard similarity of numerator /
     denominator or more with a set before them, removed or not."""
@@ -132,6 +126,7 @@ def _profile(size: int, parts: int):
     have it: those that share it within the run are marked as repeated here."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         first_id = TaskContext.get().partitionId() << 36
         for batch in (part for whole in batches for part in slices(whole, size=PROFILED_BYTES)):
             owner, line, lines = _split(batch.column("text"))
