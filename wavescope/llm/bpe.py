@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wavescope.llm.tables import documents
-from wavescope.llm.words import SLICE_BYTES, release_memory, slices
+from wavescope.llm.words import SLICE_BYTES, kept_in_worker, release_memory, slices
 
 # Unicode white space.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -196,6 +196,7 @@ class WordEncoder:
             yield b"".join([ids for ids, _ in parts]), " ".join([decoded for _, decoded in parts])
 
 
+@kept_in_worker
 @functools.lru_cache(maxsize=1)
 def encoder(definition: str, kept_words: int = KEPT_WORDS) -> WordEncoder:
     return WordEncoder(definition, kept_words)
@@ -219,7 +220,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(definition, kept_words)
-        release_memory()
+        release_memory(but=encoder)
         for batch in batches:
             for part in slices(batch, size=slice_bytes):
                 ids, decoded = zip(*own.encode([x or "" for x in part.column("text").to_pylist()]), strict=True)
