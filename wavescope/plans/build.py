@@ -46,14 +46,8 @@ class TableStep:
     schema: str | None = None
 
 
-def _raw(t, spec):
-    # population reads filter on LEVEL1ID; files sorted by it let the Parquet
-    # reader skip whole row groups through their min/max statistics
-    return t["survey_results"].sortWithinPartitions("LEVEL1ID", "LEVEL2ID")
-
-
 STEPS: tuple[TableStep, ...] = (
-    TableStep("raw_results", ("survey_results",), _raw, "Results export as loaded, every column unchanged"),
+    TableStep("raw_results", ("survey_results",), lambda t, s: t["survey_results"], "Results export as loaded, every column unchanged"),
     TableStep("theme_map", ("question_taxonomy",), lambda t, s: build_theme_map(t["question_taxonomy"]),
               "One taxonomy row per question: title, theme, subtheme"),
     TableStep("indicator_map", ("question_taxonomy",), lambda t, s: build_indicator_map(t["question_taxonomy"]),
