@@ -110,3 +110,19 @@ def test_stream_continues_from_a_compacted_table(spark, scratch):
         assert found.count() == 2 + i
     again = ingest.run_ingest(spark, f"{scratch}/landing/*", out)
     assert rows_of(again) == rows_of(found) and len(os.listdir(f"{out}/feed")) == 3
+
+
+def test_storing_results_does_not_sort_them(spark, scratch):
+    """Neither the build's copy of the results nor a table laid out by wave sorts its rows."""
+    from wavescope.plans.build import STEPS
+    from wavescope.spec import DEFAULT_SPEC
+
+    rows = results_df(spark, [result_row(SURVEYR=year, QUESTION=f"Q{i}") for i in range(4) for year in (2019, 2022, 2024)])
+    raw = STEPS[0].make({"survey_results": rows}, DEFAULT_SPEC)
+    assert "Sort" not in raw._jdf.queryExecution().toString()
+    tables.write_table(rows, f"{scratch}/by_wave", partition_by=("SURVEYR",))
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [plan for plan in plans if f"{scratch}/by_wave" in plan]
+    assert written and not any("Sort" in plan for plan in written)
+    assert rows_of(tables.read_table(spark, f"{scratch}/by_wave").select(*rows.columns)) == rows_of(rows)
