@@ -1,11 +1,22 @@
 """Large tables: rows dealt to more tasks, and joins that leave most rows in place.
 Rows are made up."""
 
-from tests.support import result_row, results_df, rows_of
+from tests.support import result_row, results_df, rows_of, taxonomy_df
 from wavescope.functions import volume
-from wavescope.plans import merge
+from wavescope.plans import merge, scopes
 from wavescope.spec import RESULT_KEY
 
+WAVES = (2019, 2020, 2022, 2024)
+
+
+def survey(spark):
+    groups = [(None, None), ("Q101 = 1", 1), ("Q101 = 1", None), ("Q101 = 2", 2)]
+    rows = [
+        result_row(SURVEYR=w, BYCOND=b, DEMCODE=d, QUESTION=q, LEVEL1ID=unit, SCORE100=50 + i, answer1=20 + i, answer5=20 - i)
+        for i, w in enumerate(WAVES) for b, d in groups for q in ("Q01", "Q02") for unit in (0, 1, 2)
+    ]
+    return results_df(spark, [*rows, *rows[:3]])
+
 
 def largest_partition(df) -> int:
     return max(df.rdd.glom().map(len).collect())
@@ -21,6 +32,22 @@ def test_many_rows_go_to_many_tasks(spark, monkeypatch):
     assert volume.spread_rows(few) is few
 
 
+def test_aggregates_of_spread_rows_are_the_same(spark, monkeypatch):
+    raw, taxonomy = survey(spark).coalesce(1), taxonomy_df(spark, [("Q01", "A", 1, "T", 1, "S"), ("Q02", "B", 1, "T", 2, "U")])
+    results = {
+        "theme scores": lambda: scopes.group_theme_scores(raw, taxonomy),
+        "unit scores": lambda: scopes.org_theme_scores(raw, taxonomy),
+        "tests": lambda: scopes.group_chi_square_results(raw, taxonomy),
+        "coverage": lambda: scopes.slice_coverage(raw),
+    }
+    whole = {name: rows_of(make()) for name, make in results.items()}
+    monkeypatch.setattr(volume, "ROWS_PER_TASK", 5)
+    for name, make in results.items():
+        assert rows_of(make()) == whole[name], name
+        if name != "disclosure":  # its plan ends at a checkpoint
+            assert "monotonically_increasing_id" in make()._jdf.queryExecution().optimizedPlan().toString(), name
+
+
 def test_only_rows_that_may_match_are_joined(spark):
     rows = results_df(spark, [result_row(LEVEL1ID=i, LEVEL3ID=i % 3 or None) for i in range(2000)])
     keys = rows.filter("LEVEL1ID % 40 = 0").select(*RESULT_KEY)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavescope.functions.keys import keyed_join
+from wavescope.functions.volume import spread_rows
 from wavescope.operators.prepare import org_rows, wave_count
 from wavescope.plans.scopes import unit_theme_scores
 from wavescope.spec import DEFAULT_SPEC, LABELS, ORG_UNIT, SurveySpec
@@ -29,9 +30,9 @@ def refreshed_scores(
     delivery brought no new wave (`same_waves`), only the units with delivered
     rows are scored again, and the others keep what was published."""
     if not same_waves:
-        return unit_theme_scores(org_rows(merged), wave_count(merged), taxonomy, spec)
+        return unit_theme_scores(spread_rows(org_rows(merged)), wave_count(merged), taxonomy, spec)
     units = touched_units(delivered)
-    rows = keyed_join(org_rows(merged), units, null_safe=ORG_UNIT, how="left_semi")
+    rows = keyed_join(spread_rows(org_rows(merged)), units, null_safe=ORG_UNIT, how="left_semi")
     kept = keyed_join(published, units, null_safe=ORG_UNIT, how="left_anti")
     return kept.unionByName(unit_theme_scores(rows, wave_count(merged), taxonomy, spec))
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavescope.functions.volume import spread_rows
 from wavescope.operators.chisquare import ANSWERS, chi_square_results
 from wavescope.operators.correlation import question_correlations
 from wavescope.operators.explore import largest_declines
@@ -26,7 +27,7 @@ ANSWER_MEASURES = (*ANSWERS, "ANSCOUNT")
 
 
 def _labelled_waves(rows, raw, taxonomy, by, spec, measures=()) -> DataFrame:
-    return attach_taxonomy(comparable_waves(rows, wave_count(raw), by, measures, spec), build_theme_map(taxonomy))
+    return attach_taxonomy(comparable_waves(spread_rows(rows), wave_count(raw), by, measures, spec), build_theme_map(taxonomy))
 
 
 def group_theme_scores(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
@@ -72,7 +73,7 @@ def group_gap_to_population(group_scores: DataFrame, population_scores: DataFram
 
 
 def org_theme_scores(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
-    return unit_theme_scores(org_rows(raw), wave_count(raw), taxonomy, spec)
+    return unit_theme_scores(spread_rows(org_rows(raw)), wave_count(raw), taxonomy, spec)
 
 
 def unit_theme_scores(rows: DataFrame, waves_present: Column, taxonomy: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
@@ -111,4 +112,4 @@ def group_largest_declines(raw, taxonomy, spec=DEFAULT_SPEC, k: int = 3) -> Data
 def slice_coverage(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Per demographic group: rows, questions scored in any wave, questions
     stable within the group."""
-    return scope_coverage(slice_rows(raw), raw, DEMOGRAPHIC_GROUP, spec)
+    return scope_coverage(spread_rows(slice_rows(raw)), raw, DEMOGRAPHIC_GROUP, spec)
