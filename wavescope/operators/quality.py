@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavescope.functions.keys import keyed_join
+from wavescope.functions.volume import split_by_keys, spread_rows
 from wavescope.spec import RESULT_KEY
 
 
@@ -29,8 +30,9 @@ def duplicate_key_report(raw: DataFrame, key: Sequence[str] = RESULT_KEY) -> Dat
     in full.  That comparison collapses identical rows on the map side: a key
     repeated across a third of the table shrinks to its versions before they
     are grouped by key."""
-    repeated = raw.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).select(*key)
-    versions = keyed_join(raw, repeated, null_safe=key, how="left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = spread_rows(raw).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1).select(*key)
+    suspects, _ = split_by_keys(raw, repeated, key)
+    versions = keyed_join(suspects, repeated, null_safe=key, how="left_semi").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(*key)
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
