@@ -3,6 +3,7 @@ Rows are made up."""
 
 from tests.support import result_row, results_df, rows_of, taxonomy_df
 from wavescope.functions import volume
+from wavescope.operators.disclosure import disclosure_risks
 from wavescope.operators.quality import duplicate_key_report
 from wavescope.plans import merge, scopes
 from wavescope.spec import RESULT_KEY
@@ -41,6 +42,7 @@ def test_aggregates_of_spread_rows_are_the_same(spark, monkeypatch):
         "tests": lambda: scopes.group_chi_square_results(raw, taxonomy),
         "coverage": lambda: scopes.slice_coverage(raw),
         "repeated keys": lambda: duplicate_key_report(raw),
+        "disclosure": lambda: disclosure_risks(raw),
     }
     whole = {name: rows_of(make()) for name, make in results.items()}
     monkeypatch.setattr(volume, "ROWS_PER_TASK", 5)

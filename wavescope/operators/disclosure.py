@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wavescope.functions.cleaning import null_sentinel
 from wavescope.functions.keys import keyed_join
+from wavescope.functions.volume import spread_rows
 from wavescope.spec import DEFAULT_SPEC, ORG_UNIT, SurveySpec
 
 RESULT = (*ORG_UNIT, "SURVEYR", "QUESTION")
@@ -26,12 +27,8 @@ def organisation_results(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Dat
     """One row per population of the organisation, wave and question, with hidden:
     none of its rows has an answer."""
     answered = F.coalesce(*(null_sentinel(F.col(f"answer{i}"), spec.sentinel) for i in range(1, 6))).isNotNull()
-    return (
-        raw.filter("BYCOND IS NULL")
-        .filter(" OR ".join(f"({level})" for level in LEVELS))
-        .groupBy(*RESULT)
-        .agg((~F.max(answered)).alias("hidden"))
-    )
+    rows = raw.filter("BYCOND IS NULL").filter(" OR ".join(f"({level})" for level in LEVELS)).select(*RESULT, answered.alias("answered"))
+    return spread_rows(rows).groupBy(*RESULT).agg((~F.max("answered")).alias("hidden"))
 
 
 def hidden_members(results: DataFrame) -> DataFrame:
