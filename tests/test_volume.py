@@ -1,12 +1,16 @@
 """Large tables: rows dealt to more tasks, and joins that leave most rows in place.
 Rows are made up."""
 
+import re
+
 from tests.support import result_row, results_df, rows_of, taxonomy_df
 from wavescope.functions import volume
 from wavescope.operators.disclosure import disclosure_risks
+from wavescope.operators.prepare import org_rows
 from wavescope.operators.quality import duplicate_key_report
+from wavescope.operators.scoped import comparable_waves
 from wavescope.plans import merge, scopes
-from wavescope.spec import RESULT_KEY
+from wavescope.spec import ORG_UNIT, RESULT_KEY
 
 WAVES = (2019, 2020, 2022, 2024)
 
@@ -44,12 +48,27 @@ def test_aggregates_of_spread_rows_are_the_same(spark, monkeypatch):
         "repeated keys": lambda: duplicate_key_report(raw),
         "disclosure": lambda: disclosure_risks(raw),
     }
+    dealt_by = {
+        "unit scores": "RepartitionByExpression [LEVEL1ID, LEVEL2ID, LEVEL3ID, QUESTION]",
+        "repeated keys": "monotonically_increasing_id",
+    }
     whole = {name: rows_of(make()) for name, make in results.items()}
     monkeypatch.setattr(volume, "ROWS_PER_TASK", 5)
     for name, make in results.items():
         assert rows_of(make()) == whole[name], name
         if name != "disclosure":  # its plan ends at a checkpoint
-            assert "monotonically_increasing_id" in make()._jdf.queryExecution().optimizedPlan().toString(), name
+            plan = re.sub(r"#\d+L?", "", make()._jdf.queryExecution().optimizedPlan().toString())
+            assert dealt_by.get(name, "RepartitionByExpression [BYCOND, DEMCODE, QUESTION]") in plan, name
+
+
+def test_results_are_shuffled_once_for_unit_scores(spark, monkeypatch):
+    monkeypatch.setattr(volume, "ROWS_PER_TASK", 5)
+    rows = volume.spread_rows(org_rows(survey(spark)), (*ORG_UNIT, "QUESTION"))
+    assert rows_of(rows) == rows_of(org_rows(survey(spark)))
+    waves = comparable_waves(rows, volume.F.lit(len(WAVES)), ORG_UNIT)
+    assert waves.count() > 0
+    plan = waves._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1, plan
 
 
 def test_only_rows_that_may_match_are_joined(spark):

@@ -29,12 +29,13 @@ def refreshed_scores(
     on its own rows and on the number of waves in all results.  So if the
     delivery brought no new wave (`same_waves`), only the units with delivered
     rows are scored again, and the others keep what was published."""
+    rows = spread_rows(org_rows(merged), (*ORG_UNIT, "QUESTION"))
     if not same_waves:
-        return unit_theme_scores(spread_rows(org_rows(merged)), wave_count(merged), taxonomy, spec)
+        return unit_theme_scores(rows, wave_count(merged), taxonomy, spec)
     units = touched_units(delivered)
-    rows = keyed_join(spread_rows(org_rows(merged)), units, null_safe=ORG_UNIT, how="left_semi")
+    touched = keyed_join(rows, units, null_safe=ORG_UNIT, how="left_semi")
     kept = keyed_join(published, units, null_safe=ORG_UNIT, how="left_anti")
-    return kept.unionByName(unit_theme_scores(rows, wave_count(merged), taxonomy, spec))
+    return kept.unionByName(unit_theme_scores(touched, wave_count(merged), taxonomy, spec))
 
 
 def moved_scores(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -27,7 +27,8 @@ ANSWER_MEASURES = (*ANSWERS, "ANSCOUNT")
 
 
 def _labelled_waves(rows, raw, taxonomy, by, spec, measures=()) -> DataFrame:
-    return attach_taxonomy(comparable_waves(spread_rows(rows), wave_count(raw), by, measures, spec), build_theme_map(taxonomy))
+    waves = comparable_waves(spread_rows(rows, (*by, "QUESTION")), wave_count(raw), by, measures, spec)
+    return attach_taxonomy(waves, build_theme_map(taxonomy))
 
 
 def group_theme_scores(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
@@ -73,7 +74,7 @@ def group_gap_to_population(group_scores: DataFrame, population_scores: DataFram
 
 
 def org_theme_scores(raw, taxonomy, spec=DEFAULT_SPEC) -> DataFrame:
-    return unit_theme_scores(spread_rows(org_rows(raw)), wave_count(raw), taxonomy, spec)
+    return unit_theme_scores(spread_rows(org_rows(raw), (*ORG_UNIT, "QUESTION")), wave_count(raw), taxonomy, spec)
 
 
 def unit_theme_scores(rows: DataFrame, waves_present: Column, taxonomy: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
@@ -112,4 +113,4 @@ def group_largest_declines(raw, taxonomy, spec=DEFAULT_SPEC, k: int = 3) -> Data
 def slice_coverage(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Per demographic group: rows, questions scored in any wave, questions
     stable within the group."""
-    return scope_coverage(spread_rows(slice_rows(raw)), raw, DEMOGRAPHIC_GROUP, spec)
+    return scope_coverage(spread_rows(slice_rows(raw), (*DEMOGRAPHIC_GROUP, "QUESTION")), raw, DEMOGRAPHIC_GROUP, spec)
