@@ -38,6 +38,13 @@ def test_many_rows_go_to_many_tasks(spark, monkeypatch):
     assert volume.spread_rows(few) is few
 
 
+def test_no_task_groups_more_than_some_hundred_thousand_rows(spark):
+    rows = spark.range(600_000, numPartitions=1)
+    for spread in (volume.spread_rows(rows), volume.spread_rows(rows, ["id"])):
+        sizes = [r["count"] for r in spread.groupBy(volume.F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 600_000 and max(sizes) < 300_000
+
+
 def test_aggregates_of_spread_rows_are_the_same(spark, monkeypatch):
     raw, taxonomy = survey(spark).coalesce(1), taxonomy_df(spark, [("Q01", "A", 1, "T", 1, "S"), ("Q02", "B", 1, "T", 2, "U")])
     results = {

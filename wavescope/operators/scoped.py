@@ -23,7 +23,7 @@ from wavescope.spec import DEFAULT_SPEC, LABELS, SurveySpec
 def question_waves(rows: DataFrame, by: Sequence[str], measures: Sequence[str] = (), spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """One row per scope, question and wave: n_rows; n_scored and score_sum, the
     number and sum of its SCORE100; and each of `measures`, where the wave has
-    one row.  Repeated rows are combined on the map side."""
+    one row.  Rows that were dealt to tasks by scope and question are not shuffled."""
     cleaned = clean_measures(rows.select(*by, "QUESTION", "SURVEYR", "SCORE100", *measures), spec)
     single = F.count(F.lit(1)) == 1
     return cleaned.groupBy(*by, "QUESTION", "SURVEYR").agg(
