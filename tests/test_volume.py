@@ -45,6 +45,16 @@ def test_no_task_groups_more_than_some_hundred_thousand_rows(spark):
         assert sum(sizes) == 600_000 and max(sizes) < 300_000
 
 
+def test_tasks_grow_before_scans_have_to_sort(spark, monkeypatch):
+    monkeypatch.setattr(volume, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(volume, "MOST_ROWS_PER_TASK", 50)
+    for n, tasks in ((900, 180), (3000, 200), (20_000, 400)):
+        spread = volume.spread_rows(spark.range(n), ["id"])
+        plan = re.sub(r"#\d+L?", "", spread._jdf.queryExecution().executedPlan().toString())
+        assert f"hashpartitioning(id, {tasks})" in plan, plan
+        assert spread.count() == n
+
+
 def test_aggregates_of_spread_rows_are_the_same(spark, monkeypatch):
     raw, taxonomy = survey(spark).coalesce(1), taxonomy_df(spark, [("Q01", "A", 1, "T", 1, "S"), ("Q02", "B", 1, "T", 2, "U")])
     results = {
