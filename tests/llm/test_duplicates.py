@@ -5,11 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wavescope.llm import near_duplicates, repeated_passages
 from wavescope.llm.exact_dedup import exact_duplicates
-from wavescope.llm.line_dedup import later_matches, remove_repeated_lines
+from wavescope.llm.line_dedup import _in_several_runs, later_matches, remove_repeated_lines
 from wavescope.llm.near_duplicates import near_duplicate_groups
 from wavescope.llm.repeated_passages import remove_repeats
 from wavescope.llm.signature_trees import linking_pairs
@@ -140,6 +141,14 @@ def test_repeated_lines_of_many_texts(texts):
     assert sum(len(text.split("\n")) for text in expected.values() if text) < exact
 
 
+def test_shared_lines_come_in_one_row_for_each_run():
+    runs = {100: ([0, 1, 2, 2], [7, 8, 9, 10]), 200: ([0, 5, 5], [8, 9, 10]), 300: ([3], [11])}
+    packed = [(k, np.array(slot, np.int32).tobytes(), np.array(token, np.uint32).tobytes()) for k, (slot, token) in runs.items()]
+    found = _in_several_runs(pa.table(dict(zip(("first_id", "slot", "token"), map(list, zip(*packed)))))).to_pylist()
+    assert {r["first_id"]: np.frombuffer(r["slots"], np.int32).tolist() for r in found} == {100: [1, 2], 200: [0, 5], 300: []}
+    assert len(found) == len(runs)
+
+
 def test_repeated_lines_of_a_long_text(texts):
     """Longer than the slices that texts are handled in: a repeat at its end is found."""
     lines = [" ".join(prose(2000 + i, 60, words=5000)) for i in range(1500)]

@@ -29,7 +29,7 @@ TOKENS_PER_TASK = 2_000_000
 BYTES_PER_TOKEN = 24
 
 PROFILE = "part int, first_id long, slot binary, token binary, doc_id binary, line binary, content binary, repeated binary"
-PLACED = "line_id long, doc_id long, line int, content binary, repeated boolean"
+PLACED = "line_id long, doc_id long, line int, content binary"
 
 
 def later_matches(sets: list[np.ndarray], numerator: int = NUMERATOR, denominator: int = DENOMINATOR) -> list[int]:
@@ -159,26 +159,35 @@ def _profile(size: int, parts: int):
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of every run of texts, the lines that share a token with another line."""
     for batch in batches:
-        for first_id, ids, line, content, repeated in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            n = len(repeated)
+        for first_id, ids, line, content, repeated, elsewhere in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            shared = np.frombuffer(repeated, bool).copy()
+            for slots in elsewhere or ():
+                shared[np.frombuffer(slots, np.int32)] = True
+            at = np.flatnonzero(shared)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(first_id, first_id + n)), pa.array(np.frombuffer(ids, np.int64)), pa.array(np.frombuffer(line, np.int32)),
-                 pa.array([content[i : i + 16] for i in range(0, 16 * n, 16)], pa.binary()), pa.array(np.frombuffer(repeated, bool))],
-                names=["line_id", "doc_id", "line", "content", "repeated"],
+                [pa.array(first_id + at), pa.array(np.frombuffer(ids, np.int64)[at]), pa.array(np.frombuffer(line, np.int32)[at]),
+                 pa.array([content[16 * i : 16 * i + 16] for i in at.tolist()], pa.binary())],
+                names=["line_id", "doc_id", "line", "content"],
             )
 
 
 def _in_several_runs(table: pa.Table) -> pa.Table:
-    """Of one part of the hash range: lines with a token that another run of texts has
-    too.  Tokens of a part that share 32 bits count as one, which only adds lines."""
+    """Of one part of the hash range: for every run of texts, a row with its lines that
+    have a token of another run.  Tokens of a part that share 32 bits count as one,
+    which only adds lines."""
     tokens = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("token")]
-    slot = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("slot")])
-    line_id = np.repeat(np.asarray(table.column("first_id")), [len(x) for x in tokens]) + slot
     token = np.concatenate(tokens)
     order = np.argsort(token, kind="stable")
     equal = token[order[1:]] == token[order[:-1]]
-    return pa.table({"line_id": np.unique(line_id[order[np.append(equal, False) | np.append(False, equal)]])})
+    shared = np.zeros(len(token), bool)
+    shared[order[np.append(equal, False) | np.append(False, equal)]] = True
+    edges = np.cumsum([len(x) for x in tokens])[:-1]
+    slots = [
+        np.unique(np.frombuffer(x.as_buffer(), np.int32)[own]).tobytes() for x, own in zip(table.column("slot"), np.split(shared, edges), strict=True)
+    ]
+    return pa.table({"first_id": table.column("first_id"), "slots": pa.array(slots, pa.binary())})
 
 
 def _sets_of_lines(size: int):
@@ -237,19 +246,17 @@ def remove_repeated_lines(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     profile = store(docs.mapInArrow(_profile(size, tasks_for(volume // BYTES_PER_TOKEN, TOKENS_PER_TASK)), PROFILE), "line-profile")
-    lines = profile.filter("part = -1").select("first_id", "doc_id", "line", "content", "repeated").mapInArrow(_unpack, PLACED)
+    lines = profile.filter("part = -1").select("first_id", "doc_id", "line", "content", "repeated")
     elsewhere = (
         profile.filter("part >= 0")
         .select("part", "first_id", "slot", "token")
         .groupBy("part")
-        .applyInArrow(_in_several_runs, "line_id long")
-        .distinct()
-        .withColumn("elsewhere", F.lit(True))
+        .applyInArrow(_in_several_runs, "first_id long, slots binary")
+        .groupBy("first_id")
+        .agg(F.collect_list("slots").alias("elsewhere"))
     )
     # all other lines stay: no line is equal or similar to them
-    placed = store(
-        lines.join(elsewhere, "line_id", "left").filter("repeated or elsewhere").select("line_id", "doc_id", "line", "content"), "repeated-lines"
-    )
+    placed = store(lines.join(elsewhere, "first_id", "left").mapInArrow(_unpack, PLACED), "repeated-lines")
     first = store(
         placed.groupBy("content").agg(F.min(F.struct("doc_id", "line", "line_id")).alias("first"), F.count(F.lit(1)).alias("n")).select("content", "n", "first.*"),
         "first-lines",
